@@ -40,9 +40,6 @@ from shelfspark.functions import text as tx
 from shelfspark.operators.scan import running_aggregates
 from shelfspark.schema import SCHEMAS
 
-LINE = F.col("line")
-
-
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a dump-lines table with its declared schema."""
     return spark.read.schema(SCHEMAS["dump_lines"]).parquet(path)
@@ -50,8 +47,8 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _first_value(label: str) -> Column:
     """Value of the record's first line that starts with ``label``."""
-    has = LINE.startswith(label)
-    return F.min_by(F.when(has, tx.rest_after(LINE, label)), F.when(has, F.col("line_id")))
+    has = F.col("line").startswith(label)
+    return F.min_by(F.when(has, tx.rest_after(F.col("line"), label)), F.when(has, F.col("line_id")))
 
 
 class Dump:
@@ -88,12 +85,12 @@ class Dump:
         """
         if self._annotated is None:
             clean = self._raw.select(
-                "line_id", "file_name", "line_no", tx.strip_cr(LINE).alias("line")
+                "line_id", "file_name", "line_no", tx.strip_cr(F.col("line")).alias("line")
             ).select(
                 "*",
-                LINE.rlike(tx.ID_LINE).alias("is_id"),
-                LINE.startswith(tx.PATH_PREFIX).alias("is_path"),
-                LINE.rlike(tx.REVIEW_LINE).alias("is_review"),
+                F.col("line").rlike(tx.ID_LINE).alias("is_id"),
+                F.col("line").startswith(tx.PATH_PREFIX).alias("is_path"),
+                F.col("line").rlike(tx.REVIEW_LINE).alias("is_review"),
             )
             scanned = running_aggregates(
                 clean,
@@ -125,11 +122,11 @@ class Dump:
         """One row per record with its raw fields and line statistics."""
         ln = self.lines
         at_start = F.col("line_id") == F.col("record_pos")
-        nonempty = LINE != ""
+        nonempty = F.col("line") != ""
         offset = F.col("line_no") - F.col("record_line_no")
         agg = ln.groupBy("record_pos").agg(
             F.min("file_name").alias("file_name"),
-            F.max(F.when(at_start, LINE.substr(F.lit(7), F.length(LINE)))).alias("id_text"),
+            F.max(F.when(at_start, F.col("line").substr(F.lit(7), F.length(F.col("line"))))).alias("id_text"),
             _first_value(tx.ASIN_LABEL).alias("asin"),
             _first_value(tx.TITLE_LABEL).alias("title_text"),
             _first_value(tx.GROUP_LABEL).alias("group_text"),
@@ -137,7 +134,7 @@ class Dump:
             _first_value(tx.SIMILAR_LABEL).alias("similar_text"),
             _first_value(tx.CATEGORIES_LABEL).alias("categories_text"),
             _first_value(tx.REVIEWS_LABEL).alias("reviews_text"),
-            F.max((LINE == tx.DISCONTINUED_LINE).cast("int")).alias("disc"),
+            F.max((F.col("line") == tx.DISCONTINUED_LINE).cast("int")).alias("disc"),
             F.sum(F.col("is_path").cast("long")).alias("n_path_lines"),
             F.sum(F.col("is_review").cast("long")).alias("n_review_lines"),
             F.max(F.when(at_start, F.col("cum_paths"))).alias("start_paths"),
@@ -145,8 +142,8 @@ class Dump:
             F.max(F.when(nonempty, F.col("line_id"))).alias("last_text_line"),
             # Exact-text fingerprint: the non-empty lines and their offsets fix
             # the text, because the lines of a record are consecutive.
-            F.bit_xor(F.when(nonempty, F.xxhash64(offset, LINE))).alias("fp1"),
-            F.bit_xor(F.when(nonempty, F.xxhash64(LINE, offset, F.lit("fp")))).alias("fp2"),
+            F.bit_xor(F.when(nonempty, F.xxhash64(offset, F.col("line")))).alias("fp1"),
+            F.bit_xor(F.when(nonempty, F.xxhash64(F.col("line"), offset, F.lit("fp")))).alias("fp2"),
             F.count(F.when(nonempty, 1)).alias("n_text_lines"),
             F.max(F.when(nonempty, offset)).alias("last_offset"),
         )
@@ -295,7 +292,7 @@ class Dump:
         ln = self.lines
         agg = ln.groupBy("record_pos").agg(
             F.collect_list(F.struct("line_id", "line")).alias("ls"),
-            F.max(F.when(LINE != "", F.col("line_id"))).alias("last"),
+            F.max(F.when(F.col("line") != "", F.col("line_id"))).alias("last"),
         )
         text = F.array_join(
             F.transform(F.filter(F.array_sort("ls"), lambda x: x["line_id"] <= F.col("last")), lambda x: x["line"]),
