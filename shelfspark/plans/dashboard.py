@@ -99,11 +99,15 @@ WHERE product_asin = '{DEFAULT_ASIN}' GROUP BY review_date ORDER BY review_date
 """
 
 
+def top_sellers_order() -> list:
+    """Positive ranks ascending, then ranks of zero or below ascending, ties by code."""
+    return [F.when(F.col("salesrank") > 0, 0).otherwise(1), F.col("salesrank"), F.col("asin").asc_nulls_last()]
+
+
 def top_sellers_per_group(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k best sellers per group: positive ranks ascending, then ranks <= 0, ties by code."""
     p = read_table(spark, data_dir, "products").where(F.col("salesrank").isNotNull())
-    order = [F.when(F.col("salesrank") > 0, 0).otherwise(1), F.col("salesrank"), F.col("asin").asc_nulls_last()]
-    return top_k_per_group(p, ["group_name"], order, k).select(
+    return top_k_per_group(p, ["group_name"], top_sellers_order(), k).select(
         "asin", "title", "group_name", "salesrank", "group_rank")
 
 
