@@ -57,8 +57,11 @@ def _dump(spark: SparkSession, data_dir: str) -> Dump:
     return Dump.read(spark, table_path(data_dir, DUMP_LINES))
 
 
-def _merged(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return merge_batch(read_catalog(spark, data_dir), _dump(spark, data_dir))
+def _merged(spark: SparkSession, data_dir: str, materialize: bool = False) -> dict[str, DataFrame]:
+    dump = _dump(spark, data_dir)
+    if materialize:
+        dump.materialize()
+    return merge_batch(read_catalog(spark, data_dir), dump)
 
 
 # ------------------------------------------------------------ merge results
@@ -122,24 +125,24 @@ def batch_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each table before and after merging the batch, duplicates included."""
     before = row_counts(read_catalog(spark, data_dir)).withColumnRenamed("n_rows", "rows_before")
-    after = row_counts(_merged(spark, data_dir)).withColumnRenamed("n_rows", "rows_after")
+    after = row_counts(_merged(spark, data_dir, materialize=True)).withColumnRenamed("n_rows", "rows_after")
     return before.join(after, "table_name").select(
         "table_name", "rows_before", "rows_after", (F.col("rows_after") - F.col("rows_before")).alias("added"))
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate key values and reused product ids in the merged catalog."""
-    return integrity.check_keys(_merged(spark, data_dir))
+    return integrity.check_keys(_merged(spark, data_dir, materialize=True))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """References of the merged catalog that point to no parent row."""
-    return integrity.check_references(_merged(spark, data_dir))
+    return integrity.check_references(_merged(spark, data_dir, materialize=True))
 
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """NOT NULL and width rule breaks of the merged catalog, counted per column."""
-    return integrity.check_domains(_merged(spark, data_dir))
+    return integrity.check_domains(_merged(spark, data_dir, materialize=True))
 
 
 # ------------------------------------------------------------------- loads
@@ -185,6 +188,12 @@ def apply_batch(spark: SparkSession, store: CatalogStore, stored: dict[str, Data
     return True, found
 
 
+def batch_load_id(spark: SparkSession, data_dir: str) -> str:
+    """Identity of the batch load of a data folder: its path and its dump file's size and time."""
+    dump_path = table_path(data_dir, DUMP_LINES)
+    return _load_id(spark, "batch", os.path.abspath(data_dir), fs.fingerprint(spark, dump_path))
+
+
 def load_dump_batch(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
     """Load the dump of ``data_dir`` into its stored catalog, all or nothing.
 
@@ -196,7 +205,7 @@ def load_dump_batch(spark: SparkSession, data_dir: str, catalog_root: str | None
     """
     store = CatalogStore(spark, catalog_root or default_catalog_root(spark, data_dir))
     dump_path = table_path(data_dir, DUMP_LINES)
-    load_id = _load_id(spark, "batch", os.path.abspath(data_dir), fs.fingerprint(spark, dump_path))
+    load_id = batch_load_id(spark, data_dir)
     dump = Dump.read(spark, dump_path)
     if not store.is_published(load_id):
         dump.materialize()

@@ -110,10 +110,17 @@ class Dump:
         return self._annotated
 
     def materialize(self, eager: bool = True) -> Dump:
-        """Cut the lineage of the record lines with a reliable checkpoint."""
+        """Cut lineage with reliable checkpoints: the record lines, the records, and
+        the numbered path, segment and review lines every batch table derives from.
+
+        Jobs that derive all seven batch tables (loads, catalog checks) then
+        scan the dump and aggregate its records once, not once per table.
+        """
         self._annotated = self.lines.checkpoint(eager=eager)
         for name in ("records", "path_lines", "segments", "review_lines"):
             self.__dict__.pop(name, None)
+        for name in ("records", "path_lines", "segments", "review_lines"):
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=eager)
         return self
 
     # ---------------------------------------------------------------- records
