@@ -265,3 +265,82 @@ def published_catalog(spark: SparkSession, catalog_root: str) -> dict[str, DataF
         raise FileNotFoundError(f"no catalog published under {catalog_root}")
     return read_catalog(spark, folder)
 
+
+
+# Keys of the appended fact tables, checked per record before a quarantine load.
+FACT_KEYS = {
+    "similar_products": ["product_asin", "similar_asin"],
+    "reviews": ["review_date", "product_asin", "customer_id", "review_no"],
+    "category_paths": ["product_asin", "path_no"],
+    "path_nodes": ["product_asin", "path_no", "category_id"],
+}
+
+
+def _fact_rows(dump: Dump) -> dict[str, DataFrame]:
+    """The batch fact tables with the record each row came from."""
+    return {
+        "similar_products": dump.similar.select("record_pos", "product_asin", "similar_asin"),
+        "reviews": dump.reviews.select("record_pos", "review_date", "product_asin", "customer_id", "review_no"),
+        "category_paths": dump.category_paths.select("record_pos", "product_asin", "path_no"),
+        "path_nodes": dump.path_nodes.select("record_pos", "product_asin", "path_no", "category_id"),
+    }
+
+
+def quarantine_reasons(stored: dict[str, DataFrame], dump: Dump) -> DataFrame:
+    """Why each bad record of a batch cannot be loaded: record_pos, asin, reason.
+
+    A record is bad when it breaks a parsing or width rule, has no code, or
+    would add a fact whose key is already stored, held by an earlier record, or
+    repeated inside the record itself; or when its product would reuse an id
+    held by another product. Keys are compared after aggregation per key, so a
+    key repeated by many records costs one row per task before the shuffle.
+    """
+    asin_of = dump.records.select("record_pos", "asin")
+    parts = [dump.check_records().select("record_pos", "asin", F.col("rule").alias("reason")),
+             asin_of.where(F.col("asin").isNull()).select("record_pos", "asin", F.lit("missing_asin").alias("reason"))]
+    for table, keys in FACT_KEYS.items():
+        rows = _fact_rows(dump)[table]
+        not_null = F.lit(True)
+        for k in keys:
+            not_null = not_null & F.col(k).isNotNull()
+        rows = rows.where(not_null)
+        per_record = rows.groupBy(*keys, "record_pos").agg(F.count(F.lit(1)).alias("n"))
+        first = per_record.groupBy(*keys).agg(F.min("record_pos").alias("first_pos"))
+        stored_keys = stored[table].select(*keys).where(not_null).distinct().withColumn("in_store", F.lit(True))
+        marked = per_record.join(first, keys).join(stored_keys, keys, "left")
+        bad = marked.where(F.col("in_store").isNotNull() | (F.col("record_pos") > F.col("first_pos")) | (F.col("n") > 1))
+        parts.append(bad.select("record_pos").distinct().join(asin_of, "record_pos").select(
+            "record_pos", "asin", F.lit(f"duplicate_{table}_key").alias("reason")))
+    winners = dump.products.groupBy("asin").agg(F.max("record_pos").alias("record_pos"))
+    batch_ids = dump.products.join(winners, ["asin", "record_pos"]).select("asin", "id", "record_pos")
+    kept_stored = stored["products"].join(winners.select("asin"), "asin", "left_anti").select("asin", "id")
+    holders = kept_stored.unionByName(batch_ids.select("asin", "id")).where(F.col("id").isNotNull())
+    shared = holders.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    parts.append(batch_ids.join(shared, "id", "left_semi").select(
+        "record_pos", "asin", F.lit("reused_product_id").alias("reason")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def load_dump_quarantine(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
+    """Load every good record of the dump and set the bad ones aside with their reasons.
+
+    The quarantine (reasons and record text) is written to
+    ``<store>/quarantine/<load_id>``; the good records are merged, validated and
+    published like a batch load. Returns the quarantined records' reasons.
+    """
+    store = CatalogStore(spark, catalog_root or default_catalog_root(spark, data_dir) + "-quarantine")
+    load_id = "q-" + batch_load_id(spark, data_dir)
+    dump = _dump(spark, data_dir).materialize()
+    stored = read_catalog(spark, data_dir)
+    qdir = f"{store.root}/quarantine/{load_id}"
+    reasons = quarantine_reasons(stored, dump)
+    reasons.write.mode("overwrite").parquet(f"{qdir}/reasons")
+    reasons = spark.read.parquet(f"{qdir}/reasons")
+    bad = reasons.select("record_pos").distinct()
+    dump.record_text.join(bad, "record_pos").write.mode("overwrite").parquet(f"{qdir}/records")
+    good = Dump.from_record_lines(dump.lines.join(bad, "record_pos", "left_anti")).materialize()
+    apply_batch(spark, store, stored, good, load_id)
+    return reasons

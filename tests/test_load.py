@@ -123,3 +123,20 @@ def test_chunked_load_commits_each_chunk(spark, scratch):
     assert [(r["chunk_no"], r["n_records"], r["committed"]) for r in rows] == [(0, 2, True), (1, 1, True)]
     folder = CatalogStore(spark, f"{scratch}/store").current_folder()
     assert _counts(spark, folder) == EXPECTED_COUNTS
+
+
+def test_quarantine_load_keeps_good_records(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    root = f"{scratch}/store"
+    reasons = load.load_dump_quarantine(spark, folder, catalog_root=root)
+    bad = {r["record_pos"] for r in reasons.select("record_pos").distinct().collect()}
+    assert bad
+    store = CatalogStore(spark, root)
+    assert store.current() is not None
+    from shelfspark.operators import integrity
+    published = cat.read_catalog(spark, store.current_folder())
+    assert integrity.violations(published).count() == 0
+    dump = load._dump(spark, folder)
+    good_reviews = dump.reviews.where(~dump.reviews["record_pos"].isin(list(bad))).count()
+    stored_reviews = cat.read_table(spark, folder, "reviews").count()
+    assert published["reviews"].count() == stored_reviews + good_reviews
