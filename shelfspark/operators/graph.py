@@ -66,7 +66,7 @@ def reachable_within(edges: DataFrame, start: str, k: int) -> DataFrame:
     return visited.where(F.col("hops") > 0)
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              max_rounds: int = 500) -> DataFrame:
     """Scores of the fixed point r(v) = (1-d)/N + d * (inflow(v) + dangling/N).
 
