@@ -233,10 +233,14 @@ def load_dump_chunked(spark: SparkSession, data_dir: str, catalog_root: str | No
     dump_path = table_path(data_dir, DUMP_LINES)
     whole = Dump.read(spark, dump_path).materialize()
     numbered = record_numbers(whole).withColumn("chunk_no", F.floor(F.col("record_no") / chunk_records).cast("int"))
-    lines = whole.lines.join(numbered.select("record_pos", "chunk_no"), "record_pos").checkpoint(eager=True)
+    base_id = _load_id(spark, "chunked", os.path.abspath(data_dir), fs.fingerprint(spark, dump_path))
+    # Record lines staged by chunk: each chunk then reads only its own partition.
+    staged = f"{store.root}/chunks/{base_id}"
+    whole.lines.join(numbered.select("record_pos", "chunk_no"), "record_pos").write.mode(
+        "overwrite").partitionBy("chunk_no").parquet(staged)
+    lines = spark.read.parquet(staged)
     chunks = numbered.groupBy("chunk_no").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("record_pos").alias("first_pos")).orderBy("chunk_no").collect()
-    base_id = _load_id(spark, "chunked", os.path.abspath(data_dir), fs.fingerprint(spark, dump_path))
     stored = read_catalog(spark, data_dir)
     results = []
     for ch in chunks:
