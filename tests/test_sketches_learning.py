@@ -88,3 +88,11 @@ def test_recommendations_exclude_reviewed_products(spark, data_root):
     per = collections.Counter(r["customer_id"] for r in rows)
     assert max(per.values()) <= 3
     assert not any((r["customer_id"], r["product_asin"]) in reviewed for r in rows)
+
+
+def test_recommendations_recover_held_out_reviews(spark, data_root):
+    # Recommendations from reviews before 2006 must find later reviews about as
+    # often as the strongest simple baseline here, the most reviewed products.
+    r = learning.recommendation_hit_rate(spark, f"{data_root}/sf0.01").first()
+    assert r["n_held_out"] > 0 and r["hits"] > 0
+    assert r["hit_rate"] >= 0.95 * r["popular_hit_rate"]
