@@ -22,6 +22,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark import __version__
 from shelfspark.operators import integrity
 from shelfspark.operators.merge import add_placeholders, append, insert_if_absent, upsert_latest
 from shelfspark.operators.scan import running_aggregates
@@ -151,7 +152,7 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_catalog_root(spark: SparkSession, data_dir: str) -> str:
     """A catalog store under the shared work folder, one per source folder."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/catalogs/{tag}"
+    return f"{work_dir(spark)}/catalogs/v{__version__}-{tag}"
 
 
 def _load_id(spark: SparkSession, *parts: str) -> str:
