@@ -369,11 +369,17 @@ GROUP BY p.group_name
 
 
 def reviewer_counts_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's review rows, distinct products and mean rating per product group."""
-    return reviews_with_group(spark, data_dir).groupBy("customer_id", "group_name").agg(
-        F.count(F.lit(1)).alias("review_count"),
-        F.countDistinct("product_asin").alias("n_products"),
-        F.avg("rating").alias("avg_rating"))
+    """Every customer's review rows, distinct products and mean rating per product group.
+
+    Reviews are first reduced per (customer, group, product), so the distinct
+    product count is a plain count and no review row is duplicated for it.
+    """
+    per_product = reviews_with_group(spark, data_dir).groupBy("customer_id", "group_name", "product_asin").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.count("rating").alias("nr"))
+    return per_product.groupBy("customer_id", "group_name").agg(
+        F.sum("n").alias("review_count"),
+        F.count(F.lit(1)).alias("n_products"),
+        (F.sum("s") / F.sum("nr")).alias("avg_rating"))
 
 
 REVIEWER_COUNTS_PER_GROUP_SQL = """
@@ -385,8 +391,10 @@ FROM reviews r JOIN products p ON p.asin = r.product_asin GROUP BY 1, 2
 
 def top_reviewers_overall(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k customers with the most review rows in the whole catalog."""
-    counts = read_table(spark, data_dir, "reviews").groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("review_count"), F.countDistinct("product_asin").alias("n_products"))
+    per_product = read_table(spark, data_dir, "reviews").groupBy("customer_id", "product_asin").agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = per_product.groupBy("customer_id").agg(
+        F.sum("n").alias("review_count"), F.count("product_asin").alias("n_products"))
     order = [F.col("review_count").desc(), F.col("customer_id").asc_nulls_last()]
     return top_k(counts, order, k, rank_col="rank").select("customer_id", "review_count", "n_products", "rank")
 
