@@ -126,22 +126,20 @@ class Dump:
     # ---------------------------------------------------------------- records
     @cached_property
     def records(self) -> DataFrame:
-        """One row per record with its raw fields and line statistics."""
+        """One row per record with its raw fields and line statistics.
+
+        Counts, offsets and fingerprints over all lines are numeric, so they
+        run as a hash aggregate. Only the labelled field lines (a few per
+        record) go through the ordered ``min_by`` aggregate for the first value
+        of each label. The two meet on ``record_pos``, one row each.
+        """
         ln = self.lines
+        line = F.col("line")
         at_start = F.col("line_id") == F.col("record_pos")
-        nonempty = F.col("line") != ""
+        nonempty = line != ""
         offset = F.col("line_no") - F.col("record_line_no")
-        agg = ln.groupBy("record_pos").agg(
-            F.min("file_name").alias("file_name"),
-            F.max(F.when(at_start, F.col("line").substr(F.lit(7), F.length(F.col("line"))))).alias("id_text"),
-            _first_value(tx.ASIN_LABEL).alias("asin"),
-            _first_value(tx.TITLE_LABEL).alias("title_text"),
-            _first_value(tx.GROUP_LABEL).alias("group_text"),
-            _first_value(tx.SALESRANK_LABEL).alias("salesrank_text"),
-            _first_value(tx.SIMILAR_LABEL).alias("similar_text"),
-            _first_value(tx.CATEGORIES_LABEL).alias("categories_text"),
-            _first_value(tx.REVIEWS_LABEL).alias("reviews_text"),
-            F.max((F.col("line") == tx.DISCONTINUED_LINE).cast("int")).alias("disc"),
+        stats = ln.groupBy("record_pos").agg(
+            F.max((line == tx.DISCONTINUED_LINE).cast("int")).alias("disc"),
             F.sum(F.col("is_path").cast("long")).alias("n_path_lines"),
             F.sum(F.col("is_review").cast("long")).alias("n_review_lines"),
             F.max(F.when(at_start, F.col("cum_paths"))).alias("start_paths"),
@@ -149,11 +147,28 @@ class Dump:
             F.max(F.when(nonempty, F.col("line_id"))).alias("last_text_line"),
             # Exact-text fingerprint: the non-empty lines and their offsets fix
             # the text, because the lines of a record are consecutive.
-            F.bit_xor(F.when(nonempty, F.xxhash64(offset, F.col("line")))).alias("fp1"),
-            F.bit_xor(F.when(nonempty, F.xxhash64(F.col("line"), offset, F.lit("fp")))).alias("fp2"),
+            F.bit_xor(F.when(nonempty, F.xxhash64(offset, line))).alias("fp1"),
+            F.bit_xor(F.when(nonempty, F.xxhash64(line, offset, F.lit("fp")))).alias("fp2"),
             F.count(F.when(nonempty, 1)).alias("n_text_lines"),
             F.max(F.when(nonempty, offset)).alias("last_offset"),
         )
+        labels = [tx.ASIN_LABEL, tx.TITLE_LABEL, tx.GROUP_LABEL, tx.SALESRANK_LABEL, tx.SIMILAR_LABEL,
+                  tx.CATEGORIES_LABEL, tx.REVIEWS_LABEL]
+        is_field = at_start
+        for label in labels:
+            is_field = is_field | line.startswith(label)
+        fields = ln.where(is_field).groupBy("record_pos").agg(
+            F.min("file_name").alias("file_name"),
+            F.max(F.when(at_start, line.substr(F.lit(7), F.length(line)))).alias("id_text"),
+            _first_value(tx.ASIN_LABEL).alias("asin"),
+            _first_value(tx.TITLE_LABEL).alias("title_text"),
+            _first_value(tx.GROUP_LABEL).alias("group_text"),
+            _first_value(tx.SALESRANK_LABEL).alias("salesrank_text"),
+            _first_value(tx.SIMILAR_LABEL).alias("similar_text"),
+            _first_value(tx.CATEGORIES_LABEL).alias("categories_text"),
+            _first_value(tx.REVIEWS_LABEL).alias("reviews_text"),
+        )
+        agg = fields.join(stats, "record_pos")
         return agg.select(
             "record_pos",
             "file_name",
