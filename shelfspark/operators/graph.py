@@ -31,18 +31,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
         # Smallest label among each node's neighbours (pre-aggregated per node).
-        offered = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
+        offered = und.join(labels.select(F.col("node").alias("src"), "label"), "src").groupBy(
             F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         step = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label"))
         # Pointer jumping: adopt the label of one's label.
         jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        new = _cut(jump)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+            F.col("a.node").alias("node"), F.col("a.old").alias("old"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+        labels = _cut(jump)
+        if labels.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
 
