@@ -14,6 +14,7 @@ dump lines). Jobs that keep state or cut lineage need ``spark.checkpoint.dir``
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -46,6 +47,8 @@ def _typed(fn, key: str, value: str):
         return int(value)
     if isinstance(default, float):
         return float(value)
+    if isinstance(default, dt.date):
+        return dt.date.fromisoformat(value)
     return value
 
 
