@@ -13,9 +13,15 @@ from tests import bruteforce_dump as bf
 from tests.helpers import norm
 
 
-@pytest.fixture(scope="module")
-def merged_py(data_root):
-    folder = f"{data_root}/sf0.01"
+def _folder(data_root, sample):
+    import os
+    here = os.path.join(data_root, sample)
+    return here if os.path.isdir(here) else os.path.join(os.path.dirname(data_root.rstrip("/")), sample)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def merged_py(request, data_root):
+    folder = _folder(data_root, request.param)
     stored = {t: duckdb.sql(f"SELECT * FROM '{folder}/{t}.parquet'").fetchall() for t in CATALOG_TABLES}
     recs = bf.records(duckdb.sql(f"SELECT line_id, file_name, line_no, line FROM '{folder}/dump_lines.parquet'").fetchall())
     prods = bf.products(recs)
