@@ -24,7 +24,8 @@ The pipeline is:
 
 * ``running_aggregates`` assigns every line its record and its rank among the
   record's path and review lines (a skew-free bucketed scan);
-* one hash aggregate per record extracts the fields (first line of each label);
+* one aggregation per record computes line counts and text fingerprints (hash
+  aggregate) and the first value of each label over the few labelled lines;
 * path and review lines are joined to their record once, numbered, and cut at
   the count their header declares.
 """

@@ -140,3 +140,42 @@ def test_quarantine_load_keeps_good_records(spark, data_root, scratch):
     good_reviews = dump.reviews.where(~dump.reviews["record_pos"].isin(list(bad))).count()
     stored_reviews = cat.read_table(spark, folder, "reviews").count()
     assert published["reviews"].count() == stored_reviews + good_reviews
+
+
+# A second invented batch (made up for the test): fills the placeholder
+# X000000009, discontinues A000000002, renames category 10 and links to a new
+# unknown product.
+SECOND = """Id:   5
+ASIN: X000000009
+  title: Late Arrival
+  group: DVD
+  salesrank: 0
+  similar: 1  X000000010
+  categories: 1
+   |Renamed[10]|Films[30]
+  reviews: total: 0  downloaded: 0  avg rating: 0
+
+Id:   2
+ASIN: A000000002
+  discontinued product
+"""
+
+
+def test_second_batch_updates_the_loaded_catalog(spark, scratch):
+    first = _data_dir(spark, f"{scratch}/first")
+    load.load_dump_batch(spark, first, catalog_root=f"{scratch}/store")
+    loaded = CatalogStore(spark, f"{scratch}/store").current_folder()
+    stored = {t: [tuple(r) for r in cat.read_table(spark, loaded, t).collect()] for t in CATALOG_TABLES}
+    second = _data_dir(spark, f"{scratch}/second", text=SECOND, stored=stored)
+    products = {r["asin"]: r for r in load.add_placeholder_products(spark, second).collect()}
+    assert tuple(products["X000000009"])[1:] == (5, "Late Arrival", 0, "DVD")
+    assert tuple(products["A000000002"])[1:] == (2, None, None, None)
+    assert tuple(products["X000000010"])[1:] == (None, None, None, None)
+    names = {r["id"]: r["name"] for r in load.merge_categories(spark, second).collect()}
+    assert names[10] == "Books" and names[30] == "Films"
+    changes = {r["asin"]: r["change"] for r in load.batch_product_changes(spark, second).collect()}
+    assert changes == {"X000000009": "filled", "A000000002": "updated"}
+    assert load.load_dump_batch(spark, second, catalog_root=f"{scratch}/store2").count() == 0
+    after = _counts(spark, CatalogStore(spark, f"{scratch}/store2").current_folder())
+    assert after == {**EXPECTED_COUNTS, "product_groups": 3, "products": 5, "similar_products": 4,
+                     "categories": 8, "category_paths": 4, "path_nodes": 10}
