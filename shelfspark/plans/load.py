@@ -26,7 +26,7 @@ from shelfspark import __version__
 from shelfspark.operators import integrity
 from shelfspark.operators.merge import add_placeholders, append, insert_if_absent, upsert_latest
 from shelfspark.operators.scan import running_aggregates
-from shelfspark.schema import DUMP_LINES
+from shelfspark.schema import CATALOG_TABLES, DUMP_LINES
 from shelfspark.session import work_dir
 from shelfspark.sources import fs
 from shelfspark.sources.catalog import CatalogStore, read_catalog, row_counts, table_path, write_catalog
@@ -189,10 +189,14 @@ def apply_batch(spark: SparkSession, store: CatalogStore, stored: dict[str, Data
     return True, found
 
 
+def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> list[str]:
+    """Sizes and times of the dump and of the seven stored tables of a data folder."""
+    return [fs.fingerprint(spark, table_path(data_dir, name)) for name in (DUMP_LINES, *CATALOG_TABLES)]
+
+
 def batch_load_id(spark: SparkSession, data_dir: str) -> str:
-    """Identity of the batch load of a data folder: its path and its dump file's size and time."""
-    dump_path = table_path(data_dir, DUMP_LINES)
-    return _load_id(spark, "batch", os.path.abspath(data_dir), fs.fingerprint(spark, dump_path))
+    """Identity of the batch load of a data folder: its path and the state of its input files."""
+    return _load_id(spark, "batch", os.path.abspath(data_dir), *_inputs_fingerprint(spark, data_dir))
 
 
 def load_dump_batch(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
@@ -234,7 +238,7 @@ def load_dump_chunked(spark: SparkSession, data_dir: str, catalog_root: str | No
     dump_path = table_path(data_dir, DUMP_LINES)
     whole = Dump.read(spark, dump_path).materialize()
     numbered = record_numbers(whole).withColumn("chunk_no", F.floor(F.col("record_no") / chunk_records).cast("int"))
-    base_id = _load_id(spark, "chunked", os.path.abspath(data_dir), fs.fingerprint(spark, dump_path))
+    base_id = _load_id(spark, "chunked", os.path.abspath(data_dir), *_inputs_fingerprint(spark, data_dir))
     # Record lines staged by chunk: each chunk then reads only its own partition.
     staged = f"{store.root}/chunks/{base_id}"
     whole.lines.join(numbered.select("record_pos", "chunk_no"), "record_pos").write.mode(
@@ -245,8 +249,10 @@ def load_dump_chunked(spark: SparkSession, data_dir: str, catalog_root: str | No
     stored = read_catalog(spark, data_dir)
     results = []
     for ch in chunks:
-        chunk = Dump.from_record_lines(lines.where(F.col("chunk_no") == ch["chunk_no"]).drop("chunk_no"))
         load_id = f"{base_id}-{ch['chunk_no']:06d}"
+        chunk = Dump.from_record_lines(lines.where(F.col("chunk_no") == ch["chunk_no"]).drop("chunk_no"))
+        if not store.is_published(load_id):
+            chunk.materialize()
         committed, found = apply_batch(spark, store, stored, chunk, load_id)
         n_viol = found.count()
         results.append((ch["chunk_no"], ch["n_records"], ch["first_pos"], committed, n_viol))
