@@ -168,19 +168,29 @@ def _violation_frame(spark: SparkSession, rows: list) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, store: CatalogStore, stored: dict[str, DataFrame], dump: Dump,
-                load_id: str) -> tuple[bool, DataFrame]:
+                load_id: str, base_clean: bool = False) -> tuple[bool, DataFrame]:
     """Validate ``stored`` + ``dump``; write and publish it as version ``load_id`` when clean.
 
     Returns (committed, violations). A load that was already published is
     not written again; an unfinished attempt of the same load is discarded.
+    With ``base_clean`` (``stored`` is known to break no rule) only the rows
+    the batch brings are checked, which gives the same violations.
     """
     if store.is_published(load_id):
         return True, _violation_frame(spark, [])
     store.discard_unfinished(load_id)
     merged = merge_batch(stored, dump)
+    if base_clean:
+        batch = dump.batch_tables()
+        batch["products"] = dump.products.groupBy("asin").agg(
+            F.max_by(F.struct("id", "title", "salesrank", "group_name"), "record_pos").alias("w")).select(
+            "asin", "w.*")
+        found = integrity.batch_violations(stored, batch, merged)
+    else:
+        found = integrity.violations(merged)
     # Violations are written, not collected: a bad batch can break millions of keys.
     checked = f"{store.root}/checks/{load_id}"
-    integrity.violations(merged).write.mode("overwrite").parquet(checked)
+    found.write.mode("overwrite").parquet(checked)
     found = spark.read.parquet(checked)
     if not found.isEmpty():
         return False, found
@@ -247,17 +257,20 @@ def load_dump_chunked(spark: SparkSession, data_dir: str, catalog_root: str | No
     chunks = numbered.groupBy("chunk_no").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("record_pos").alias("first_pos")).orderBy("chunk_no").collect()
     stored = read_catalog(spark, data_dir)
+    # Checked once in full; after that every catalog is one this loop published clean.
+    base_clean = integrity.violations(stored).isEmpty()
     results = []
     for ch in chunks:
         load_id = f"{base_id}-{ch['chunk_no']:06d}"
         chunk = Dump.from_record_lines(lines.where(F.col("chunk_no") == ch["chunk_no"]).drop("chunk_no"))
         if not store.is_published(load_id):
             chunk.materialize()
-        committed, found = apply_batch(spark, store, stored, chunk, load_id)
+        committed, found = apply_batch(spark, store, stored, chunk, load_id, base_clean=base_clean)
         n_viol = found.count()
         results.append((ch["chunk_no"], ch["n_records"], ch["first_pos"], committed, n_viol))
         if committed:
             stored = read_catalog(spark, store.version_folder(load_id))
+            base_clean = True
     return spark.createDataFrame(
         results, "chunk_no int, n_records bigint, first_pos bigint, committed boolean, n_violations bigint")
 

@@ -179,3 +179,32 @@ def test_second_batch_updates_the_loaded_catalog(spark, scratch):
     after = _counts(spark, CatalogStore(spark, f"{scratch}/store2").current_folder())
     assert after == {**EXPECTED_COUNTS, "product_groups": 3, "products": 5, "similar_products": 4,
                      "categories": 8, "category_paths": 4, "path_nodes": 10}
+
+
+def _batch_for_check(dump):
+    from pyspark.sql import functions as F
+    batch = dump.batch_tables()
+    batch["products"] = dump.products.groupBy("asin").agg(
+        F.max_by(F.struct("id", "title", "salesrank", "group_name"), "record_pos").alias("w")).select("asin", "w.*")
+    return batch
+
+
+def test_batch_only_check_equals_full_check_on_clean_bases(spark, data_root, scratch):
+    from shelfspark.operators import integrity
+    cases = []
+    first = _data_dir(spark, f"{scratch}/first")
+    load.load_dump_batch(spark, first, catalog_root=f"{scratch}/store")
+    clean = cat.read_catalog(spark, CatalogStore(spark, f"{scratch}/store").current_folder())
+    cases.append((clean, load._dump(spark, first)))
+    cases.append((clean, load.Dump.read(spark, _data_dir(spark, f"{scratch}/second", text=SECOND) + "/dump_lines.parquet")))
+    folder = f"{data_root}/sf0.01"
+    load.load_dump_quarantine(spark, folder, catalog_root=f"{scratch}/q")
+    good = cat.read_catalog(spark, CatalogStore(spark, f"{scratch}/q").current_folder())
+    cases.append((good, load._dump(spark, folder)))
+    for stored, dump in cases:
+        assert integrity.violations(stored).count() == 0
+        merged = load.merge_batch(stored, dump)
+        full = integrity.violations(merged)
+        fast = integrity.batch_violations(stored, _batch_for_check(dump), merged)
+        assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
+    assert full.count() > 0
