@@ -65,32 +65,33 @@ def reachable_within(edges: DataFrame, start: str, k: int) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 500, check_every: int = 3) -> DataFrame:
     """Scores of the fixed point r(v) = (1-d)/N + d * (inflow(v) + dangling/N).
 
     ``nodes``: ``node``; ``edges``: ``src``, ``dst`` between known nodes.
     The mass of nodes without outgoing edges is spread over all nodes, so the
     scores sum to 1. Iterates until no score changes by more than ``tol`` of itself.
+
+    Each round is one action: the dangling mass of the previous round enters
+    as a scalar subquery instead of a value collected by the driver, and the
+    round is checkpointed. Convergence is checked every ``check_every`` rounds.
     """
     nodes = nodes.select("node").distinct().checkpoint(eager=True)
     n = nodes.count()
     out_deg = edges.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("out"))
     # Per node: its out-degree (NULL when dangling), checkpointed once.
     base = nodes.join(out_deg, "node", "left").checkpoint(eager=True)
-    ranks = base.select("node", "out", F.lit(1.0 / n).alias("r")).checkpoint(eager=True)
-    dangling = 1.0 * base.where(F.col("out").isNull()).count() / n
-    for _ in range(max_rounds):
+    ranks = base.select("node", "out", F.lit(1.0 / n).alias("r"), F.lit(1.0 / n).alias("old")).checkpoint(eager=True)
+    for round_no in range(1, max_rounds + 1):
+        dangling = ranks.where(F.col("out").isNull()).agg(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
         flow = edges.join(ranks.select(F.col("node").alias("src"), (F.col("r") / F.col("out")).alias("share")),
                           "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("inflow"))
-        teleport = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(flow, "node", "left").select(
-            "node", "out", F.col("r").alias("old"),
-            (F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"))
-        new = _cut(new)
-        stats = new.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r")).alias("delta"),
-                        F.sum(F.when(F.col("out").isNull(), F.col("r"))).alias("dangling")).first()
-        ranks = new.drop("old")
-        dangling = float(stats["dangling"] or 0.0)
-        if stats["delta"] < tol:
-            break
+        teleport = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
+        ranks = _cut(ranks.join(flow, "node", "left").select(
+            "node", "out", (teleport + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("r"),
+            F.col("r").alias("old")))
+        if round_no % check_every == 0:
+            delta = ranks.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
+            if delta < tol:
+                break
     return ranks.select("node", F.col("r").alias("score"))
