@@ -64,11 +64,11 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--data", required=True)
     q.add_argument("--param", action="append", default=[], help="name=value, repeatable")
     q.add_argument("--show", type=int, default=20)
-    q.add_argument("--out", default=None, help="write the result as Parquet here instead of showing it")
+    q.add_argument("--out", default=None, help="write the result as Parquet to this new folder instead of showing it")
     d = sub.add_parser("dashboard", help="run and save the dashboard for one product")
     d.add_argument("--data", required=True)
     d.add_argument("--asin", default=dashboard.DEFAULT_ASIN)
-    d.add_argument("--out", required=True)
+    d.add_argument("--out", required=True, help="a new folder for the saved results")
     ld = sub.add_parser("load", help="load the dump of a data folder into a catalog store, all or nothing")
     ld.add_argument("--data", required=True)
     ld.add_argument("--store", required=True)
@@ -87,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
         params = dict(p.split("=", 1) for p in args.param)
         df = fn(spark, args.data, **{k: _typed(fn, k, v) for k, v in params.items()})
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(args.show, truncate=False)
     elif args.cmd == "dashboard":

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators.scan import running_aggregates
 from shelfspark.plans import dashboard as q
 from shelfspark.session import work_dir
+from shelfspark.sources import attempts
 from shelfspark.sources.catalog import read_table
 
 
@@ -18,12 +19,14 @@ def run_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None
                   asin: str = q.DEFAULT_ASIN) -> DataFrame:
     """Run the product lookup and the seven dashboard queries for one product and save each result.
 
-    Each result is written as Parquet to ``<out_dir>/<query>``. Returns one
-    row per saved result: query, n_rows, path.
+    Each result is written as Parquet to ``<out_dir>/<query>``; existing
+    results are never replaced, so ``out_dir`` must be new. By default it is a
+    new attempt folder below the shared work folder. Returns one row per saved
+    result: query, n_rows, path.
     """
     if out_dir is None:
         tag = hashlib.sha1(f"{os.path.abspath(data_dir)}|{asin}".encode()).hexdigest()[:12]
-        out_dir = f"{work_dir(spark)}/dashboard/{tag}"
+        out_dir = attempts.fresh(f"{work_dir(spark)}/dashboard/{tag}")
     results = {
         "product_details": q.product_details(spark, data_dir, asin),
         "most_helpful_reviews": q.most_helpful_reviews(spark, data_dir, asin),
@@ -37,7 +40,7 @@ def run_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None
     summary = None
     for name, df in results.items():
         path = f"{out_dir}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.coalesce(1).write.parquet(path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("query"), "n_rows", F.lit(path).alias("path"))
         summary = part if summary is None else summary.unionByName(part)

@@ -28,7 +28,7 @@ from shelfspark.operators.merge import add_placeholders, append, insert_if_absen
 from shelfspark.operators.scan import running_aggregates
 from shelfspark.schema import CATALOG_TABLES, DUMP_LINES
 from shelfspark.session import work_dir
-from shelfspark.sources import fs
+from shelfspark.sources import attempts, fs
 from shelfspark.sources.catalog import CatalogStore, read_catalog, row_counts, table_path, write_catalog
 from shelfspark.sources.dump import Dump
 
@@ -172,13 +172,12 @@ def apply_batch(spark: SparkSession, store: CatalogStore, stored: dict[str, Data
     """Validate ``stored`` + ``dump``; write and publish it as version ``load_id`` when clean.
 
     Returns (committed, violations). A load that was already published is
-    not written again; an unfinished attempt of the same load is discarded.
+    not written again; an unfinished attempt of the same load is left unread.
     With ``base_clean`` (``stored`` is known to break no rule) only the rows
     the batch brings are checked, which gives the same violations.
     """
     if store.is_published(load_id):
         return True, _violation_frame(spark, [])
-    store.discard_unfinished(load_id)
     merged = merge_batch(stored, dump)
     if base_clean:
         batch = dump.batch_tables()
@@ -189,13 +188,14 @@ def apply_batch(spark: SparkSession, store: CatalogStore, stored: dict[str, Data
     else:
         found = integrity.violations(merged)
     # Violations are written, not collected: a bad batch can break millions of keys.
-    checked = f"{store.root}/checks/{load_id}"
-    found.write.mode("overwrite").parquet(checked)
+    checked = attempts.fresh(f"{store.root}/checks/{load_id}")
+    found.write.parquet(checked)
     found = spark.read.parquet(checked)
     if not found.isEmpty():
         return False, found
-    write_catalog(merged, store.version_folder(load_id))
-    store.publish(load_id)
+    folder = store.new_version_folder(load_id)
+    write_catalog(merged, folder)
+    store.publish(load_id, folder)
     return True, found
 
 
@@ -215,8 +215,9 @@ def load_dump_batch(spark: SparkSession, data_dir: str, catalog_root: str | None
     The batch is extracted in one pass over the records (checkpointed once),
     merged, validated, and written to a new version folder that is published
     in one step only when there is no violation. Running the same load again
-    reuses the published version or discards an unfinished one, so a load
-    stopped at any moment can simply be rerun. Returns the violations.
+    reuses the published version or writes a new attempt beside an unfinished
+    one (which is never read), so a load stopped at any moment can simply be
+    rerun. Returns the violations.
     """
     store = CatalogStore(spark, catalog_root or default_catalog_root(spark, data_dir))
     dump_path = table_path(data_dir, DUMP_LINES)
@@ -250,9 +251,9 @@ def load_dump_chunked(spark: SparkSession, data_dir: str, catalog_root: str | No
     numbered = record_numbers(whole).withColumn("chunk_no", F.floor(F.col("record_no") / chunk_records).cast("int"))
     base_id = _load_id(spark, "chunked", os.path.abspath(data_dir), *_inputs_fingerprint(spark, data_dir))
     # Record lines staged by chunk: each chunk then reads only its own partition.
-    staged = f"{store.root}/chunks/{base_id}"
-    whole.lines.join(numbered.select("record_pos", "chunk_no"), "record_pos").write.mode(
-        "overwrite").partitionBy("chunk_no").parquet(staged)
+    staged = attempts.fresh(f"{store.root}/chunks/{base_id}")
+    whole.lines.join(numbered.select("record_pos", "chunk_no"), "record_pos").write.partitionBy(
+        "chunk_no").parquet(staged)
     lines = spark.read.parquet(staged)
     chunks = numbered.groupBy("chunk_no").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("record_pos").alias("first_pos")).orderBy("chunk_no").collect()
@@ -269,7 +270,7 @@ def load_dump_chunked(spark: SparkSession, data_dir: str, catalog_root: str | No
         n_viol = found.count()
         results.append((ch["chunk_no"], ch["n_records"], ch["first_pos"], committed, n_viol))
         if committed:
-            stored = read_catalog(spark, store.version_folder(load_id))
+            stored = read_catalog(spark, store.current_folder())
             base_clean = True
     return spark.createDataFrame(
         results, "chunk_no int, n_records bigint, first_pos bigint, committed boolean, n_violations bigint")
@@ -351,20 +352,20 @@ def quarantine_reasons(stored: dict[str, DataFrame], dump: Dump) -> DataFrame:
 def load_dump_quarantine(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
     """Load every good record of the dump and set the bad ones aside with their reasons.
 
-    The quarantine (reasons and record text) is written to
-    ``<store>/quarantine/<load_id>``; the good records are merged, validated and
+    The quarantine (reasons and record text) is written to a new attempt
+    folder below ``<store>/quarantine/<load_id>``; the good records are merged, validated and
     published like a batch load. Returns the quarantined records' reasons.
     """
     store = CatalogStore(spark, catalog_root or default_catalog_root(spark, data_dir) + "-quarantine")
     load_id = "q-" + batch_load_id(spark, data_dir)
     dump = _dump(spark, data_dir).materialize()
     stored = read_catalog(spark, data_dir)
-    qdir = f"{store.root}/quarantine/{load_id}"
+    qdir = attempts.fresh(f"{store.root}/quarantine/{load_id}")
     reasons = quarantine_reasons(stored, dump)
-    reasons.write.mode("overwrite").parquet(f"{qdir}/reasons")
+    reasons.write.parquet(f"{qdir}/reasons")
     reasons = spark.read.parquet(f"{qdir}/reasons")
     bad = reasons.select("record_pos").distinct()
-    dump.record_text.join(bad, "record_pos").write.mode("overwrite").parquet(f"{qdir}/records")
+    dump.record_text.join(bad, "record_pos").write.parquet(f"{qdir}/records")
     good = Dump.from_record_lines(dump.lines.join(bad, "record_pos", "left_anti")).materialize()
     apply_batch(spark, store, stored, good, load_id)
     return reasons

@@ -5,16 +5,16 @@ A catalog folder holds one Parquet table per name: ``<folder>/<table>.parquet``
 declared schemas, never inferred ones.
 
 Loads never overwrite a catalog that readers may be using. A *catalog store*
-keeps each loaded catalog in its own version folder and publishes it by
+keeps each attempt at a load in its own new folder and publishes it by
 creating one small pointer file once all seven tables are written::
 
-    <root>/versions/<load_id>/<table>.parquet/   written by Spark, with _SUCCESS
-    <root>/versions/<load_id>/violations.parquet/
-    <root>/published/<seq>                       text: the load_id
+    <root>/versions/<load_id>/attempt=<t>/<table>.parquet/   written by Spark, with _SUCCESS
+    <root>/published/<seq>                                  text: <load_id>/attempt=<t>
 
 A reader resolves the pointer with the highest sequence number, so it sees
-either the old or the new catalog as a whole. A version without a pointer is
-an unfinished attempt and is discarded by the next run of the same load.
+either the old or the new catalog as a whole. An attempt without a pointer was
+cut short; it is never read, and the next run of the same load writes a new
+attempt.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.schema import CATALOG_TABLES, SCHEMAS, key_columns
-from shelfspark.sources import fs
+from shelfspark.sources import attempts, fs
 
 
 def table_path(folder: str, name: str) -> str:
@@ -72,7 +72,10 @@ def open_catalog(spark: SparkSession, folder: str, register: bool = True) -> dic
 
 
 def write_catalog(cat: dict[str, DataFrame], folder: str) -> None:
-    """Write the seven tables, each sorted within partitions by its key.
+    """Write the seven tables into a new folder, each sorted within partitions by its key.
+
+    Existing tables are never replaced: writing into a folder that already
+    holds one fails.
 
     Sorting by the product key lets Parquet row-group statistics skip most of
     a file for single-product lookups, without partitioning by a key with
@@ -80,51 +83,57 @@ def write_catalog(cat: dict[str, DataFrame], folder: str) -> None:
     """
     for name in CATALOG_TABLES:
         df = cat[name].select(*[f.name for f in SCHEMAS[name].fields])
-        df.sortWithinPartitions(*key_columns(name)).write.mode("overwrite").parquet(table_path(folder, name))
+        df.sortWithinPartitions(*key_columns(name)).write.parquet(table_path(folder, name))
 
 
 class CatalogStore:
-    """Versioned catalog folders with an atomic publish pointer."""
+    """Versioned catalog folders with an atomic publish pointer.
+
+    Each attempt at a load writes a new folder; publishing creates a pointer
+    file naming that folder. Attempts that were never published are left
+    alone and never read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def version_folder(self, load_id: str) -> str:
-        return f"{self.root}/versions/{load_id}"
+    def new_version_folder(self, load_id: str) -> str:
+        """A new, empty folder for one attempt at a load."""
+        return attempts.fresh(f"{self.root}/versions/{load_id}")
 
     def _pointers(self) -> list[str]:
         return [n for n in fs.list_names(self.spark, f"{self.root}/published") if n.isdigit()]
 
+    def _targets(self) -> list[str]:
+        """Published version folders relative to ``versions/``, oldest first."""
+        return [fs.read_text(self.spark, f"{self.root}/published/{p}").strip() for p in sorted(self._pointers())]
+
     def current(self) -> str | None:
         """load_id of the published catalog, or None before the first publish."""
-        ptrs = self._pointers()
-        if not ptrs:
-            return None
-        return fs.read_text(self.spark, f"{self.root}/published/{max(ptrs)}").strip()
+        targets = self._targets()
+        return targets[-1].split("/", 1)[0] if targets else None
 
     def current_folder(self) -> str | None:
-        cur = self.current()
-        return self.version_folder(cur) if cur else None
+        targets = self._targets()
+        return f"{self.root}/versions/{targets[-1]}" if targets else None
 
     def history(self) -> list[str]:
         """Published load ids, oldest first."""
-        return [fs.read_text(self.spark, f"{self.root}/published/{p}").strip() for p in sorted(self._pointers())]
+        return [t.split("/", 1)[0] for t in self._targets()]
 
     def is_published(self, load_id: str) -> bool:
         return load_id in self.history()
 
-    def publish(self, load_id: str) -> None:
-        """Make a fully written version the catalog, in one file creation."""
+    def publish(self, load_id: str, folder: str) -> None:
+        """Make a fully written version folder the catalog, in one file creation."""
+        relative = folder[len(f"{self.root}/versions/"):]
+        if not relative.startswith(f"{load_id}/"):
+            raise ValueError(f"{folder} is not a version folder of {load_id}")
         nxt = max((int(p) for p in self._pointers()), default=0) + 1
-        if not fs.write_text(self.spark, f"{self.root}/published/{nxt:012d}", load_id):
+        if not fs.write_text(self.spark, f"{self.root}/published/{nxt:012d}", relative):
             raise RuntimeError("another load published concurrently; rerun the load")
 
-    def discard_unfinished(self, load_id: str) -> None:
-        """Remove an unpublished attempt of this load left by a stopped run."""
-        if not self.is_published(load_id):
-            fs.delete_own(self.spark, self.version_folder(load_id))
-
 
 def row_counts(cat: dict[str, DataFrame]) -> DataFrame:
     """One row per table: table_name, n_rows (one job over all seven scans)."""

@@ -62,13 +62,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created itself (an abandoned attempt)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Length and modification time of a file or of a folder's direct entries."""
     fs, p = _fs(spark, path)

@@ -98,11 +98,13 @@ def test_stopped_load_is_finished_by_a_rerun(spark, scratch):
     store = CatalogStore(spark, root)
     load_id = CatalogStore(spark, reference).current()
     partial = {t: cat.read_table(spark, CatalogStore(spark, reference).current_folder(), t) for t in CATALOG_TABLES[:3]}
+    abandoned = store.new_version_folder(load_id)
     for t, df in partial.items():
-        df.write.parquet(cat.table_path(store.version_folder(load_id), t))
+        df.write.parquet(cat.table_path(abandoned, t))
     assert store.current() is None
     assert load.load_dump_batch(spark, data, catalog_root=root).count() == 0
     assert store.current() == load_id and _counts(spark, store.current_folder()) == want
+    assert store.current_folder() != abandoned
 
 
 def test_open_catalog_refuses_incomplete(spark, scratch):
