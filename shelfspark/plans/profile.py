@@ -164,3 +164,26 @@ FROM categories c LEFT JOIN (
          count(DISTINCT (product_asin, path_no)) AS n_paths, min(depth) AS min_depth, max(depth) AS max_depth
   FROM path_nodes GROUP BY category_id) x ON x.category_id = c.id
 """
+
+
+def category_path_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep category paths go, per product group: paths and products per path depth.
+
+    A path's depth is its deepest node. Reduced per path, then per (group,
+    depth, product), so no distinct count duplicates rows.
+    """
+    n = read_table(spark, data_dir, "path_nodes")
+    per_path = n.groupBy("product_asin", "path_no").agg(F.max("depth").alias("depth"))
+    p = read_table(spark, data_dir, "products").select(F.col("asin").alias("product_asin"), "group_name")
+    per_product = per_path.join(p, "product_asin").groupBy("group_name", "depth", "product_asin").agg(
+        F.count(F.lit(1)).alias("paths"))
+    return per_product.groupBy("group_name", "depth").agg(
+        F.sum("paths").alias("n_paths"), F.count(F.lit(1)).alias("n_products"))
+
+
+CATEGORY_PATH_DEPTHS_SQL = """
+SELECT p.group_name, d.depth, count(*) AS n_paths, count(DISTINCT d.product_asin) AS n_products
+FROM (SELECT product_asin, path_no, max(depth) AS depth FROM path_nodes GROUP BY 1, 2) d
+JOIN products p ON p.asin = d.product_asin
+GROUP BY 1, 2
+"""

@@ -39,6 +39,7 @@ PAIRS = {
     "late_reviews": (pr.late_reviews, pr.LATE_REVIEWS_SQL),
     "category_tree_edges": (pr.category_tree_edges, pr.CATEGORY_TREE_EDGES_SQL),
     "category_product_counts": (pr.category_product_counts, pr.CATEGORY_PRODUCT_COUNTS_SQL),
+    "category_path_depths": (pr.category_path_depths, pr.CATEGORY_PATH_DEPTHS_SQL),
     "similar_degrees": (sm.similar_degrees, sm.SIMILAR_DEGREES_SQL),
     "reciprocal_similar_pairs": (sm.reciprocal_similar_pairs, sm.RECIPROCAL_SIMILAR_PAIRS_SQL),
     "similar_same_group_share": (sm.similar_same_group_share, sm.SIMILAR_SAME_GROUP_SHARE_SQL),
