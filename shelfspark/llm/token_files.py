@@ -49,7 +49,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None)
                 names=["part", "segment", "n_ids", "doc_ids", "sizes", "data"])
 
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=4 << 20):
                 got, starts = encode(piece.column("text"))
                 keys.append(piece.column("doc_id"))
                 sizes.append(np.diff(starts))

@@ -28,6 +28,9 @@ _MARK = (_BYTES > 32) & (_BYTES < 127) & ~_LETTER & (_BYTES != 39)
 #: What may follow a space that begins a piece: not white space, nor the first byte of white space beyond ASCII.
 _SOLID = (_BYTES > 32) & ~np.isin(_BYTES, (0xC2, 0xE1, 0xE2, 0xE3))
 
+#: Spark already runs one task for each core; threads of the tokenizers library would only compete with them.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 _LOADED: dict[str, Encoder] = {}
 
 
@@ -42,6 +45,11 @@ def vocabulary_text(path: str | None = None) -> str:
         return f.read()
 
 
+#: Byte-level vocabularies show each byte as a visible character: bytes that aren't visible in Latin-1 take those from 256 on.
+_VISIBLE = (_BYTES > 32) & (_BYTES < 127) | (_BYTES > 160) & (_BYTES != 173)
+_SHOWN = np.where(_VISIBLE, _BYTES, 255 + np.cumsum(~_VISIBLE)).astype("<u4")
+
+
 def _cuts(data: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Where pieces begin: at each text's first byte, and where the vocabulary's split pattern always cuts.
 
@@ -74,14 +82,24 @@ class Encoder:
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         """Where each piece stands among the remembered ones; new ones are encoded first."""
-        if len(self.known) + len(pieces) > REMEMBERED and self.known:
-            new = [p for p in pieces if p not in self.known]
-            if len(self.known) + len(new) > REMEMBERED:
-                self._forget()
         known = self.known
         new = [p for p in pieces if p not in known]
+        if known and len(known) + len(new) > REMEMBERED:
+            self._forget()
+            known, new = self.known, pieces
         if new:
-            got = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            # A word is one piece for the model too, so it needs no splitting; that saves most of the time.
+            plain = [p for p in new if (p[1:] if p[0] == " " else p).isalpha() and (p.isascii() or max(p) < "\u0250")]
+            if len(plain) < len(new):
+                whole = set(plain)
+                new = [p for p in new if p not in whole]
+            else:
+                new = []
+            shown = _SHOWN[np.frombuffer("\n".join(plain).encode(), np.uint8)].tobytes().decode("utf-32-le").split(chr(_SHOWN[10]))
+            tokenize = self.tokenizer.model.tokenize
+            got = [[t.id for t in tokenize(p)] for p in shown if p]
+            got += [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            new = plain + new
             known.update(zip(new, range(len(known), len(known) + len(new))))
             size = np.fromiter(map(len, got), np.int64, len(got))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(got), np.uint32, size.sum())])
