@@ -33,8 +33,6 @@ RECALL = 0.99
 LEVELS = 3
 #: Groups of at most so many documents are compared directly.
 SMALL = 256
-#: Groups that are still large after so many counts hold near copies only; they are compared block by block.
-COUNTS = 5
 
 
 def _stay(threshold: float) -> float:
@@ -107,16 +105,18 @@ def _candidates(heads: DataFrame, scratch: Scratch, threshold: float, recall: fl
             path, row = _split(batch.column("path").to_numpy().view(np.uint64), _signatures(batch.column("signature")), threshold)
             yield pa.RecordBatch.from_arrays([pa.array(path.view(np.int64)), pa.array(batch.column("head").to_numpy()[row])], names=["path", "head"])
 
-    level, small = heads.select("head", "signature").mapInArrow(start, "path long, head long"), []
-    for k in range(COUNTS):
+    level, small, before = heads.select("head", "signature").mapInArrow(start, "path long, head long"), [], math.inf
+    while True:
         together = level.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         level = scratch.keep(level.join(together, "path"))
-        last = k == COUNTS - 1
-        small.append(level.select("path", "head") if last else level.where(F.col("n") <= SMALL).select("path", "head"))
         large = level.where(F.col("n") > SMALL)
-        if last or large.isEmpty():
+        # Splitting must leave less in large groups. Where it doesn't, they hold near copies, which are compared block by block.
+        rows = large.count()
+        if rows == 0 or rows >= before / 2:
+            small.append(level.select("path", "head"))
             break
-        level = large.select("path", "head").join(heads.select("head", "signature"), "head").mapInArrow(further, "path long, head long")
+        small.append(level.where(F.col("n") <= SMALL).select("path", "head"))
+        level, before = large.select("path", "head").join(heads.select("head", "signature"), "head").mapInArrow(further, "path long, head long"), rows
 
     # Signatures estimate similarity with an error of 0.035; four times that is left as a margin.
     least = int(PERMUTATIONS * (threshold - 4 * math.sqrt(threshold * (1 - threshold) / PERMUTATIONS)))
