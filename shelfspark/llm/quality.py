@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,10 +185,10 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all columns, that score 0.5 or more under a model fitted on them and ``labels``."""
     vectors, network = fit(docs, labels)
 
-    @F.pandas_udf("double")
-    def scored(text: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.array(text, pa.large_string(), from_pandas=True)], names=["text"])
-        return pd.Series(np.concatenate([np.zeros(0), *(network(pooled(part.column("text"), vectors)) for part in slices(batch))]))
+    @F.arrow_udf("double")
+    def scored(text: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text], names=["text"])
+        return pa.array(np.concatenate([np.zeros(0), *(network(pooled(part.column("text"), vectors)) for part in slices(batch))]))
 
     return docs.where(scored("text") >= 0.5)
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Texts are worked on in slices of about so many bytes, so that arrays stay small whatever a batch holds.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _RNG = np.random.default_rng(20240229)
 _POWERS = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
