@@ -42,6 +42,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
         labels = _cut(jump)
         if labels.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
+    else:
+        raise RuntimeError(f"components not complete after {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 
@@ -92,6 +94,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             F.col("r").alias("old")))
         if round_no % check_every == 0:
             delta = ranks.agg(F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
-            if delta < tol:
+            if delta is None or delta < tol:
                 break
+    else:
+        raise RuntimeError(f"scores still change after {max_rounds} rounds")
     return ranks.select("node", F.col("r").alias("score"))

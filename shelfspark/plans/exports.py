@@ -40,13 +40,18 @@ def run_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None
     summary = None
     for name, df in results.items():
         path = f"{out_dir}/{name}"
-        df.coalesce(1).write.parquet(path)
+        df.write.parquet(path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("query"), "n_rows", F.lit(path).alias("path"))
         summary = part if summary is None else summary.unionByName(part)
     return summary
 
 
+def _right(c, width):
+    """Right-align text; longer text stays whole."""
+    return F.when(F.length(c) < width, F.lpad(c, width, " ")).otherwise(c)
+
+
 def _fmt_avg(c):
     """Mean rating as the dump writes it: 4, 3.5 (no trailing .0)."""
     return F.regexp_replace(F.format_string("%.1f", c), r"\.0$", "")
@@ -107,9 +112,9 @@ def render_catalog_dump(spark: SparkSession, data_dir: str, file_name: str = "ca
     d = F.col("review_date")
     review_text = F.concat(
         F.lit("    "), F.year(d).cast("string"), F.lit("-"), F.month(d).cast("string"), F.lit("-"),
-        F.dayofmonth(d).cast("string"), F.lit("  cutomer: "), F.lpad("customer_id", 14, " "),
-        F.lit("  rating: "), F.col("rating").cast("string"), F.lit("  votes: "), F.lpad(F.col("votes").cast("string"), 3, " "),
-        F.lit("  helpful: "), F.lpad(F.col("helpful").cast("string"), 3, " "))
+        F.dayofmonth(d).cast("string"), F.lit("  cutomer: "), _right(F.col("customer_id"), 14),
+        F.lit("  rating: "), F.col("rating").cast("string"), F.lit("  votes: "), _right(F.col("votes").cast("string"), 3),
+        F.lit("  helpful: "), _right(F.col("helpful").cast("string"), 3))
     review_lines = rv.join(ids.withColumnRenamed("asin", "product_asin"), "product_asin").select(
         *line(9, review_text, sub=F.col("review_no").cast("long"),
               tie=F.concat_ws("|", d.cast("string"), "customer_id", F.col("rating").cast("string"))))
@@ -122,7 +127,8 @@ def render_catalog_dump(spark: SparkSession, data_dir: str, file_name: str = "ca
     for part in [*parts, path_lines, review_lines]:
         allp = allp.unionByName(part)
     # A distributed sort gives increasing ids; a bucketed running count makes them dense.
+    # The count reads the rows twice, so they are written first: another sort could number them differently.
     ordered = allp.orderBy("k1", "k2", "k3", "k4").withColumn("pos", F.monotonically_increasing_id())
-    numbered = running_aggregates(ordered.select("pos", "line"), [], "pos", maxes={}, sums={"n": F.lit(1)})
+    numbered = running_aggregates(ordered.select("pos", "line").checkpoint(eager=True), [], "pos", maxes={}, sums={"n": F.lit(1)})
     return numbered.select((F.col("n") - 1).alias("line_id"), F.lit(file_name).alias("file_name"),
                            F.col("n").alias("line_no"), "line")

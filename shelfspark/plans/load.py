@@ -29,7 +29,7 @@ from shelfspark.operators.scan import running_aggregates
 from shelfspark.schema import CATALOG_TABLES, DUMP_LINES
 from shelfspark.session import work_dir
 from shelfspark.sources import attempts, fs
-from shelfspark.sources.catalog import CatalogStore, read_catalog, row_counts, table_path, write_catalog
+from shelfspark.sources.catalog import CatalogStore, empty_catalog, read_catalog, row_counts, table_path, write_catalog
 from shelfspark.sources.dump import Dump
 
 # Records per chunk when loading in fixed chunks: a tenth of the 548,552
@@ -218,6 +218,10 @@ def load_dump_batch(spark: SparkSession, data_dir: str, catalog_root: str | None
     reuses the published version or writes a new attempt beside an unfinished
     one (which is never read), so a load stopped at any moment can simply be
     rerun. Returns the violations.
+
+    A store named by ``catalog_root`` grows with every load: the batch is merged
+    into the catalog it holds. Its first load starts from the tables of
+    ``data_dir``, or from nothing if there are none.
     """
     store = CatalogStore(spark, catalog_root or default_catalog_root(spark, data_dir))
     dump_path = table_path(data_dir, DUMP_LINES)
@@ -225,7 +229,12 @@ def load_dump_batch(spark: SparkSession, data_dir: str, catalog_root: str | None
     dump = Dump.read(spark, dump_path)
     if not store.is_published(load_id):
         dump.materialize()
-    _, found = apply_batch(spark, store, read_catalog(spark, data_dir), dump, load_id)
+    folder = store.current_folder() if catalog_root else None
+    if folder or any(fs.exists(spark, table_path(data_dir, name)) for name in CATALOG_TABLES):
+        stored = read_catalog(spark, folder or data_dir)
+    else:
+        stored = empty_catalog(spark)
+    _, found = apply_batch(spark, store, stored, dump, load_id)
     return found
 
 

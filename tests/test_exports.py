@@ -39,3 +39,8 @@ def test_dashboard_saves_each_result(spark, data_root, scratch):
     assert len(rows) == 8
     assert rows["product_details"]["n_rows"] == 1
     assert spark.read.parquet(rows["top_sellers_per_group"]["path"]).count() == rows["top_sellers_per_group"]["n_rows"]
+
+
+def test_long_values_are_rendered_whole(spark):
+    row = spark.createDataFrame([("7",), ("1234",)], "v string").select(exports._right(F.col("v"), 3).alias("v")).collect()
+    assert [r["v"] for r in row] == ["  7", "1234"]

@@ -6,7 +6,9 @@ import collections
 
 import duckdb
 import numpy as np
+import pytest
 
+from shelfspark.operators import graph
 from shelfspark.plans import similar
 
 
@@ -84,3 +86,10 @@ def test_copurchase_rank_matches_power_iteration(spark, data_root):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for node, i in idx.items():
         assert abs(got[node] - r[i]) <= 1e-6 * r[i]
+
+
+def test_unfinished_components_raise(spark):
+    edges = spark.createDataFrame([(k, k + 1) for k in range(40)], "src long, dst long")
+    nodes = spark.range(41).withColumnRenamed("id", "node")
+    with pytest.raises(RuntimeError):
+        graph.connected_components(nodes, edges, max_rounds=1)

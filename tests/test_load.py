@@ -210,3 +210,15 @@ def test_batch_only_check_equals_full_check_on_clean_bases(spark, data_root, scr
         fast = integrity.batch_violations(stored, _batch_for_check(dump), merged)
         assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
     assert full.count() > 0
+
+
+def test_loads_into_one_store_build_on_each_other(spark, scratch):
+    """Two clean dumps without stored tables beside them: the store ends with the rows of both."""
+    root = f"{scratch}/store"
+    for k, text in enumerate((CLEAN, CLEAN.replace("A00000000", "B00000000").replace("Id:   ", "Id:   1"))):
+        folder = f"{scratch}/dump{k}"
+        write_tables(spark, folder, {"dump_lines": dump_rows(text)})
+        assert load.load_dump_batch(spark, folder, catalog_root=root).count() == 0
+    loaded = _counts(spark, CatalogStore(spark, root).current_folder())
+    assert loaded["reviews"] == 2 * EXPECTED_COUNTS["reviews"]
+    assert loaded["product_groups"] == EXPECTED_COUNTS["product_groups"]
