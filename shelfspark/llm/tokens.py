@@ -19,7 +19,7 @@ from shelfspark.llm.texts import buffers
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 #: Pieces that a task remembers at once; then it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 200_000
 
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES >= 65) & (_BYTES <= 90)) | ((_BYTES >= 97) & (_BYTES <= 122))
