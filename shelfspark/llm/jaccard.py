@@ -32,7 +32,7 @@ RECALL = 0.99
 #: Levels that documents are split by before groups are counted.
 LEVELS = 3
 #: Groups of at most so many documents are compared directly.
-SMALL = 256
+SMALL = BLOCK
 
 
 def _stay(threshold: float) -> float:
