@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.session import work_dir
 
+#: Rows go to Python in batches of about so many bytes. Counted in rows alone, a batch of long texts could take any memory.
+BATCH_BYTES = 4 << 20
+
 
 class Scratch:
     """Tables of one run; ``drop`` removes only what this run has written."""
 
     def __init__(self, spark: SparkSession, name: str):
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
         self.spark = spark
         self.root = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
         self.count = 0
