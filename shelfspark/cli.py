@@ -5,6 +5,7 @@
     python -m shelfspark query most_helpful_reviews --data /data/catalog --param asin=0007654321 --out /out/mhr
     python -m shelfspark dashboard --data /data/catalog --asin 0007654321 --out /out/dashboard
     python -m shelfspark load --data /data/catalog --store /data/catalog-store
+    python -m shelfspark load --text "/data/dumps/*.txt" --store /data/catalog-store
 
 ``--data`` is a folder with one Parquet table per name (the catalog and the
 dump lines). Jobs that keep state or cut lineage need ``spark.checkpoint.dir``
@@ -69,8 +70,10 @@ def main(argv: list[str] | None = None) -> int:
     d.add_argument("--data", required=True)
     d.add_argument("--asin", default=dashboard.DEFAULT_ASIN)
     d.add_argument("--out", required=True, help="a new folder for the saved results")
-    ld = sub.add_parser("load", help="load the dump of a data folder into a catalog store, all or nothing")
-    ld.add_argument("--data", required=True)
+    ld = sub.add_parser("load", help="load a dump into a catalog store, all or nothing")
+    source = ld.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="a data folder with a dump-lines table")
+    source.add_argument("--text", help="dump text files: a file, folder or pattern")
     ld.add_argument("--store", required=True)
     args = ap.parse_args(argv)
 
@@ -93,7 +96,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.cmd == "dashboard":
         exports.run_dashboard(spark, args.data, out_dir=args.out, asin=args.asin).show(truncate=False)
     elif args.cmd == "load":
-        found = load.load_dump_batch(spark, args.data, catalog_root=args.store)
+        if args.text:
+            found = load.load_dump_text(spark, args.text, args.store)
+        else:
+            found = load.load_dump_batch(spark, args.data, catalog_root=args.store)
         n = found.count()
         print("published" if n == 0 else f"rejected: {n} violations")
         found.show(50, truncate=False)

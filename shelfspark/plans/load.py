@@ -31,6 +31,7 @@ from shelfspark.session import work_dir
 from shelfspark.sources import attempts, fs
 from shelfspark.sources.catalog import CatalogStore, empty_catalog, read_catalog, row_counts, table_path, write_catalog
 from shelfspark.sources.dump import Dump
+from shelfspark.sources.dump_text import read_dump_text
 
 # Records per chunk when loading in fixed chunks: a tenth of the 548,552
 # products of the full public dump, rounded down.
@@ -238,6 +239,22 @@ def load_dump_batch(spark: SparkSession, data_dir: str, catalog_root: str | None
     return found
 
 
+def load_dump_text(spark: SparkSession, text_path: str, catalog_root: str) -> DataFrame:
+    """Load dump text files into the store at ``catalog_root``, all or nothing; a new store starts empty.
+
+    Loading files again that have not changed does nothing. Returns the violations.
+    """
+    store = CatalogStore(spark, catalog_root)
+    files = spark.read.text(text_path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    load_id = _load_id(spark, "text", text_path, *map(str, state))
+    if store.is_published(load_id):
+        return _violation_frame(spark, [])
+    folder = store.current_folder()
+    stored = read_catalog(spark, folder) if folder else empty_catalog(spark)
+    return apply_batch(spark, store, stored, Dump(read_dump_text(spark, text_path)).materialize(), load_id)[1]
+
+
 def record_numbers(dump: Dump) -> DataFrame:
     """Records numbered 0, 1, 2, ... by ``record_pos`` (a distributed running count)."""
     r = dump.records.select("record_pos")
@@ -279,7 +296,8 @@ def load_dump_chunked(spark: SparkSession, data_dir: str, catalog_root: str | No
         n_viol = found.count()
         results.append((ch["chunk_no"], ch["n_records"], ch["first_pos"], committed, n_viol))
         if committed:
-            stored = read_catalog(spark, store.current_folder())
+            # Not the newest catalog: on a rerun that one already holds later chunks.
+            stored = read_catalog(spark, store.folder_of(load_id))
             base_clean = True
     return spark.createDataFrame(
         results, "chunk_no int, n_records bigint, first_pos bigint, committed boolean, n_violations bigint")
@@ -363,7 +381,9 @@ def load_dump_quarantine(spark: SparkSession, data_dir: str, catalog_root: str |
 
     The quarantine (reasons and record text) is written to a new attempt
     folder below ``<store>/quarantine/<load_id>``; the good records are merged, validated and
-    published like a batch load. Returns the quarantined records' reasons.
+    published like a batch load. Returns the quarantined records' reasons. If the
+    good records can't be published either, because the stored catalog itself breaks
+    a rule, nothing is loaded and each broken rule is a row without a record.
     """
     store = CatalogStore(spark, catalog_root or default_catalog_root(spark, data_dir) + "-quarantine")
     load_id = "q-" + batch_load_id(spark, data_dir)
@@ -376,5 +396,10 @@ def load_dump_quarantine(spark: SparkSession, data_dir: str, catalog_root: str |
     bad = reasons.select("record_pos").distinct()
     dump.record_text.join(bad, "record_pos").write.parquet(f"{qdir}/records")
     good = Dump.from_record_lines(dump.lines.join(bad, "record_pos", "left_anti")).materialize()
-    apply_batch(spark, store, stored, good, load_id)
-    return reasons
+    committed, found = apply_batch(spark, store, stored, good, load_id)
+    if committed:
+        return reasons
+    refused = found.select("table_name", "rule").distinct().select(
+        F.lit(None).cast("long").alias("record_pos"), F.lit(None).cast("string").alias("asin"),
+        F.concat_ws(" ", F.lit("load refused:"), "table_name", "rule").alias("reason"))
+    return reasons.unionByName(refused)

@@ -118,6 +118,11 @@ class CatalogStore:
         targets = self._targets()
         return f"{self.root}/versions/{targets[-1]}" if targets else None
 
+    def folder_of(self, load_id: str) -> str | None:
+        """The catalog as the load ``load_id`` left it; None if that load was never published."""
+        found = [t for t in self._targets() if t.startswith(f"{load_id}/")]
+        return f"{self.root}/versions/{found[-1]}" if found else None
+
     def history(self) -> list[str]:
         """Published load ids, oldest first."""
         return [t.split("/", 1)[0] for t in self._targets()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -10,6 +11,8 @@ from shelfspark.plans import load
 from shelfspark.schema import CATALOG_TABLES
 from shelfspark.sources import catalog as cat
 from shelfspark.sources.catalog import CatalogStore, write_catalog
+from shelfspark.sources.dump_text import read_dump_text
+from shelfspark.streaming.ingest import stream_dump_ingest
 from tests.helpers import dump_rows, empty_catalog_rows, write_tables
 
 # An invented, clean three-record dump (made up for the test).
@@ -222,3 +225,61 @@ def test_loads_into_one_store_build_on_each_other(spark, scratch):
     loaded = _counts(spark, CatalogStore(spark, root).current_folder())
     assert loaded["reviews"] == 2 * EXPECTED_COUNTS["reviews"]
     assert loaded["product_groups"] == EXPECTED_COUNTS["product_groups"]
+
+
+def test_text_files_load_like_the_line_table(spark, scratch):
+    """Small splits, carriage returns and a compressed file give the same numbered lines and the same catalog."""
+    text = CLEAN.replace("\n", "\r\n")
+    os.makedirs(f"{scratch}/text")
+    with open(f"{scratch}/text/a.txt", "w", newline="") as f:
+        f.write(text)
+    with gzip.open(f"{scratch}/text/b.txt.gz", "wt", newline="") as f:
+        f.write("# invented\n\n" + SECOND)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        rows = read_dump_text(spark, f"{scratch}/text").orderBy("line_id").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = text.split("\n")[:-1] + ("# invented\n\n" + SECOND).split("\n")[:-1]
+    assert [r["line"] for r in rows] == want
+    assert [r["line_id"] for r in rows] == list(range(len(want)))
+    first = text.count("\n")
+    assert [r["line_no"] for r in rows] == [*range(1, first + 1), *range(1, len(want) - first + 1)]
+    for _ in range(2):
+        assert load.load_dump_text(spark, f"{scratch}/text/a.txt", f"{scratch}/store").count() == 0
+    store = CatalogStore(spark, f"{scratch}/store")
+    assert _counts(spark, store.current_folder()) == EXPECTED_COUNTS and len(store.history()) == 1
+
+
+def test_stream_applies_a_dump_file_in_parts_whole_and_once(spark, scratch):
+    data = _data_dir(spark, f"{scratch}/data")
+    lines = cat.read_table(spark, data, "dump_lines")
+    lines.repartitionByRange(3, "line_id").write.parquet(f"{scratch}/arrivals/0")
+    for _ in range(2):
+        rows = stream_dump_ingest(spark, data, f"{scratch}/arrivals/*", f"{scratch}/store", f"{scratch}/out").collect()
+        assert [(r["committed"], r["n_violations"]) for r in rows] == [(True, 0)]
+    store = CatalogStore(spark, f"{scratch}/store")
+    assert _counts(spark, store.current_folder()) == EXPECTED_COUNTS and len(store.history()) == 1
+
+
+def test_refused_quarantine_load_is_reported(spark, scratch):
+    """The stored catalog links from a product that it lacks, so nothing can be published, and the result says so."""
+    stored = empty_catalog_rows()
+    stored["similar_products"] = [("Z000000001", "Z000000002")]
+    data = _data_dir(spark, f"{scratch}/data", stored=stored)
+    rows = load.load_dump_quarantine(spark, data, catalog_root=f"{scratch}/store").collect()
+    said = [r["reason"] for r in rows if r["record_pos"] is None]
+    assert said and all(r.startswith("load refused: similar_products") for r in said)
+    assert CatalogStore(spark, f"{scratch}/store").current() is None
+
+
+def test_chunk_rerun_gives_the_same_result(spark, scratch):
+    """The second chunk repeats the first one's reviews; a rerun rejects it for the same reasons."""
+    again = CLEAN + "\n" + CLEAN[CLEAN.index("Id:   1"):CLEAN.index("Id:   2")] + "\n" + SECOND
+    data = _data_dir(spark, f"{scratch}/data", text=again)
+    runs = [load.load_dump_chunked(spark, data, catalog_root=f"{scratch}/store", chunk_records=3).orderBy("chunk_no").collect()
+            for _ in range(2)]
+    assert runs[0] == runs[1]
