@@ -59,6 +59,30 @@ def test_shared_passages_are_cut_wherever_they_stand(spark, odd_documents, no_do
     assert passages.without_shared_passages(no_documents).count() == 0
 
 
+def test_shared_passages_with_small_edits_are_cut_whole(spark):
+    passage = invented(52, 60).split()
+    rows = [(0, f"{invented(500, 40)} {' '.join(passage)} {invented(600, 40)}")]
+    for k, at in enumerate(((30,), (12,), (47,), (20, 40), (29, 30)), 1):  # made-up edits: words replaced, and one left out
+        text = [f"edit{i}" if i in at else w for i, w in enumerate(passage)]
+        rows.append((k, f"{invented(500 + k, 40)} {' '.join(text)} {invented(600 + k, 40)}"))
+    rows.append((6, f"{invented(506, 40)} {' '.join(passage[:30] + passage[31:])} {invented(606, 40)}"))
+    # Two halves that stand apart are no passage, nor are halves around much text of another kind.
+    rows.append((7, f"{' '.join(passage[:28])} {invented(507, 40)} {' '.join(passage[30:])}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in passages.shared_passages(docs).collect()}
+    assert set(found) == set(range(1, 7))
+    assert all(r.kept_doc_id == 0 and abs(r.first_word - 40) <= 1 and abs(r.n_words - 60) <= 2 for r in found.values())
+
+
+def test_edited_repeats_where_the_other_text_repeats_a_half():
+    a, b, own = np.arange(100, 130, dtype=np.uint32), np.arange(200, 230, dtype=np.uint32), np.arange(300, 340, dtype=np.uint32)
+    edited = np.concatenate([a, [1], b]).astype(np.uint32)
+    whole = np.concatenate([a, [2], b]).astype(np.uint32)
+    for other in (np.concatenate([a, own, whole]), np.concatenate([whole, own, b]), np.concatenate([b, own, whole, own, a])):
+        assert (0, 61) in passages.edited_repeats(edited, other)
+    assert passages.edited_repeats(edited, np.concatenate([a, own, b])) == []
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
