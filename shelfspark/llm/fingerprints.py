@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.jaccard import alike, compared
 from shelfspark.llm.scratch import Scratch
 from shelfspark.llm.texts import MinHash, shingles, slices, words
 from shelfspark.operators.graph import connected_components
@@ -60,10 +61,9 @@ def fingerprint(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id`` (smallest ``doc_id`` of its class) of every row with a ``doc_id``.
 
-    Documents whose fingerprints meet in a band are compared by the exact Jaccard
-    similarity of their shingles. Each band's documents are compared with the smallest
-    of them that is not alone, not with each other, so a group of copies costs one
-    comparison a document; fingerprints that are equal count as one document first.
+    All documents whose fingerprints meet in a band are compared with each other, block by
+    block: first by their fingerprints, then those that look similar by the exact Jaccard
+    similarity of their shingles. Fingerprints that are equal count as one document first.
     Rows that repeat a ``doc_id`` count as one; texts without words link with nothing.
     """
     scratch = Scratch(docs.sparkSession, "fingerprints")
@@ -76,33 +76,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     bands = F.transform(F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_ROWS - 1)), lambda i: F.struct(
         i.alias("band"), F.substring("fingerprint", i * width + 1, F.lit(width)).alias("value")))
     banded = heads.select("head", F.explode(bands).alias("b")).select("head", "b.band", "b.value")
-    first = banded.groupBy("band", "value").agg(F.min("head").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = scratch.keep(banded.join(first, ["band", "value"]).where("head <> other").select("head", "other").distinct())
-    links = similar(pairs, docs, threshold).select(F.col("head").alias("src"), F.col("other").alias("dst"))
+    signed = scratch.keep(heads.select("head", F.lit(1).cast("long").alias("copies"), F.unhex("fingerprint").alias("signature")))
+    near = scratch.keep(alike(banded.select("head", F.xxhash64("band", "value").alias("path")), signed, threshold))
+    links = compared(docs, signed, near, scratch, threshold).select(F.col("head").alias("src"), F.col("root").alias("dst"))
     copies = prints.join(heads, "fingerprint").where("doc_id <> head").select(F.col("doc_id").alias("src"), F.col("head").alias("dst"))
     nodes = docs.select(F.col("doc_id").alias("node")).distinct()
     return connected_components(nodes, scratch.keep(links.unionByName(copies))).select(
         F.col("node").alias("doc_id"), F.col("component").alias("class_id"))
 
 
-def similar(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (``head``, ``other``) whose texts' shingles have at least this Jaccard similarity."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                values, starts = shingles(*words(part.column("text"))[:2])
-                rows = [np.unique(values[a:b]).view(np.int64) for a, b in zip(starts, starts[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.list_(pa.int64()))], names=["doc_id", "items"])
-
-    wanted = pairs.select(F.explode(F.array("head", "other")).alias("doc_id")).distinct()
-    items = docs.dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, items array<long>")
-    both = pairs.join(items.select(F.col("doc_id").alias("head"), F.col("items").alias("a")), "head").join(
-        items.select(F.col("doc_id").alias("other"), F.col("items").alias("b")), "other")
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.where(shared >= threshold * (F.size("a") + F.size("b") - shared)).select("head", "other")
-
-
 def _edited(text: str, following: str) -> str:
     half = len(text) // 2
     return text[:len(text) - half] + following[:half]

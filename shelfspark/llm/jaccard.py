@@ -118,6 +118,11 @@ def _candidates(heads: DataFrame, scratch: Scratch, threshold: float, recall: fl
         small.append(level.where(F.col("n") <= SMALL).select("path", "head"))
         level, before = large.select("path", "head").join(heads.select("head", "signature"), "head").mapInArrow(further, "path long, head long"), rows
 
+    return alike(reduce(DataFrame.unionByName, small), heads, threshold)
+
+
+def alike(groups: DataFrame, heads: DataFrame, threshold: float) -> DataFrame:
+    """Links ``src``, ``dst`` between members (``head``) of each ``path`` whose signatures look similar, all compared with each other."""
     # Signatures estimate similarity with an error of 0.035; four times that is left as a margin.
     least = int(PERMUTATIONS * (threshold - 4 * math.sqrt(threshold * (1 - threshold) / PERMUTATIONS)))
 
@@ -134,7 +139,7 @@ def _candidates(heads: DataFrame, scratch: Scratch, threshold: float, recall: fl
             if (found := root != ids).any():
                 yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(root[found])], names=["src", "dst"])
 
-    placed = cells(reduce(DataFrame.unionByName, small), ["path"], "head").select("head", "side", "cell")
+    placed = cells(groups, ["path"], "head").select("head", "side", "cell")
     placed = gather(placed.join(heads.select("head", "signature"), "head"))
     return placed.mapInArrow(compare, "src long, dst long").distinct()
 
@@ -160,19 +165,8 @@ def _shared(items: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``doc_id``, ``class_id`` (smallest ``doc_id`` that links reach) and ``n_links`` (documents at least this similar).
-
-    There is one row for each ``doc_id``; of rows that repeat one, one text counts.
-    Equal texts link with each other without being compared. Texts of fewer than five
-    words are one shingle; null texts and texts without words link with nothing.
-    """
-    scratch = Scratch(docs.sparkSession, "jaccard")
-    every = scratch.keep(_prepared(docs))
-    full = every.where("shingles > 0")
-    copies = scratch.keep(full.groupBy("print", "shingles").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("copies")))
-    heads = scratch.keep(full.join(copies.select(F.col("head").alias("doc_id"), "copies"), "doc_id").select(F.col("doc_id").alias("head"), "copies", "signature"))
-    links = scratch.keep(_candidates(heads, scratch, threshold, recall))
+def compared(docs: DataFrame, heads: DataFrame, links: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
+    """Compare documents that ``links`` connect by their whole sets: ``head``, its number ``n`` of similar documents and a ``root`` among them."""
     near = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,8 +193,23 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
     text = docs.select(F.col("doc_id").cast("long"), "text").join(near.select(F.col("head").alias("doc_id")), "doc_id", "left_semi")
     text = text.mapInArrow(sets, "head long, items binary").groupBy("head").agg(F.min("items").alias("items"))
     placed = gather(cells(near, ["group"], "head", BLOCK // 2).drop("group").join(text, "head"))
-    found = scratch.keep(placed.mapInArrow(compare, "head long, n long, root long"))
+    return scratch.keep(placed.mapInArrow(compare, "head long, n long, root long"))
 
+
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """``doc_id``, ``class_id`` (smallest ``doc_id`` that links reach) and ``n_links`` (documents at least this similar).
+
+    There is one row for each ``doc_id``; of rows that repeat one, one text counts.
+    Equal texts link with each other without being compared. Texts of fewer than five
+    words are one shingle; null texts and texts without words link with nothing.
+    """
+    scratch = Scratch(docs.sparkSession, "jaccard")
+    every = scratch.keep(_prepared(docs))
+    full = every.where("shingles > 0")
+    copies = scratch.keep(full.groupBy("print", "shingles").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("copies")))
+    heads = scratch.keep(full.join(copies.select(F.col("head").alias("doc_id"), "copies"), "doc_id").select(F.col("doc_id").alias("head"), "copies", "signature"))
+    links = scratch.keep(_candidates(heads, scratch, threshold, recall))
+    found = compared(docs, heads, links, scratch, threshold)
     linked = found.groupBy("head").agg(F.sum("n").alias("n"))
     classes = connected_components(found.select(F.col("head").alias("node")), found.select(F.col("head").alias("src"), F.col("root").alias("dst")))
     known = copies.join(linked, "head", "left").join(classes.withColumnRenamed("node", "head"), "head", "left").select(

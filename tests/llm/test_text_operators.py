@@ -117,3 +117,11 @@ def test_fingerprint_classes(odd_documents, no_documents):
     classes = {r.doc_id: r.class_id for r in fingerprints.near_duplicates(odd_documents).collect()}
     assert [classes[k] for k in range(7)] == [0, 0, 0, 3, 4, 5, 6]
     assert fingerprints.near_duplicates(no_documents).count() == 0
+
+
+def test_fingerprint_classes_among_texts_of_one_template(spark):
+    template = invented(800, 400)
+    rows = [(k, f"{template} {invented(1000 + k, 60)}") for k in range(100)]  # alike at 0.77
+    rows += [(k, f"{template} {invented(900 + k // 2, 20)} {invented(1000 + k, 40)}") for k in range(100, 140)]  # pairs at 0.84
+    got = {r.doc_id: r.class_id for r in fingerprints.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {k: k if k < 100 else k - k % 2 for k in range(140)}
