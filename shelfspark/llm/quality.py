@@ -22,7 +22,7 @@ from shelfspark.llm.languages import held_out
 from shelfspark.llm.scratch import Scratch
 from shelfspark.llm.texts import buffers, mix, run_hashes, runs, slices
 
-#: Labelled documents that the model is fitted on at most.
+#: Labelled documents that the network is fitted on at most.
 TRAINING_DOCUMENTS = 20_000
 BUCKETS, SIZE, HIDDEN = 1 << 14, 32, 24
 _AT_ONCE = 1 << 16  # words
@@ -50,6 +50,7 @@ def items(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     of = np.searchsorted(at, begins)
     shape = run_hashes(kind[at], of, np.append(of[1:], len(at)))
     same = np.append(False, word[1:] == word[:-1])
+    same[first[first < len(same)]] = False  # the word before stands in another text
     shape = mix(shape + same.astype(np.uint64))
     return (word >> np.uint64(50)).astype(np.int64), (shape >> np.uint64(50)).astype(np.int64), first
 
@@ -59,30 +60,41 @@ def _random_vectors() -> np.ndarray:
     return np.random.default_rng(11).choice(np.array([-1, 0, 0, 0, 1], np.float32), (BUCKETS, SIZE))
 
 
-def word_vectors(sample: DataFrame) -> np.ndarray:
-    """Vectors of all buckets of words, then of shapes, each of length 1 (or 0 if never met)."""
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """Vectors of all buckets of words, then of shapes, each of length 1 (or 0 if never met), from the texts of all ``docs``.
+
+    Sums are of whole numbers, so they don't depend on how documents are dealt to tasks.
+    """
+    names = [f"v{k}" for k in range(SIZE)]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around, total = _random_vectors(), np.zeros((2 * BUCKETS, SIZE))
         for batch in batches:
             for part in slices(batch):
                 word, shape, first = items(part.column("text"))
+                begins = np.zeros(len(word) + 1, bool)
+                begins[first] = True
                 for a in range(0, len(word), _AT_ONCE):
-                    w, s = word[a:a + _AT_ONCE], shape[a:a + _AT_ONCE]
-                    own = around[w] + around[s][:, ::-1]
+                    b = min(a + _AT_ONCE, len(word))
+                    low, high = max(a - 1, 0), min(b + 1, len(word))
+                    own = around[word[low:high]] + around[shape[low:high]][:, ::-1]
                     near = np.zeros_like(own)
-                    near[1:] += own[:-1]
-                    near[:-1] += own[1:]
-                    near += around[s]  # a shape also stands for itself
+                    follows = ~begins[low + 1:high, None]  # words of another text are not around
+                    near[1:] += own[:-1] * follows
+                    near[:-1] += own[1:] * follows
+                    w, s = word[a:b], shape[a:b]
+                    near = near[a - low:b - low] + around[s]  # a shape also stands for itself
                     for k in range(SIZE):
                         total[:BUCKETS, k] += np.bincount(w, near[:, k], BUCKETS)
                         total[BUCKETS:, k] += np.bincount(s, near[:, k], BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype("<f4").tobytes()])], names=["total"])
+        met = np.flatnonzero(total.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), *(pa.array(total[met, k].astype(np.int64)) for k in range(SIZE))], names=["bucket", *names])
 
-    # Four tables of fixed size reach the driver.
+    # One row for each bucket, of a fixed number, reaches the driver.
+    parts = docs.select("text").mapInArrow(work, ", ".join(["bucket int", *(f"{n} long" for n in names)]))
+    rows = parts.groupBy("bucket").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
     total = np.zeros((2 * BUCKETS, SIZE))
-    for row in sample.select("text").coalesce(4).mapInArrow(work, "total binary").collect():
-        total += np.frombuffer(row["total"], "<f4").reshape(total.shape)
+    total[rows["bucket"].to_numpy(np.int64)] = rows[names].to_numpy(np.float64)
     return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
@@ -150,10 +162,10 @@ def train(x: np.ndarray, y: np.ndarray, steps: int = 1500) -> Network:
 
 
 def fit(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, Network]:
-    """Word vectors and the network, from ``quality`` (1 good, 0 bad) of at most about ``bound`` labelled documents."""
+    """Word vectors of all documents, and the network, from ``quality`` (1 good, 0 bad) of at most about ``bound`` labelled ones."""
     scratch = Scratch(docs.sparkSession, "quality")
     sample = scratch.keep(labelled_sample(docs, labels, ["quality"], bound))
-    vectors = word_vectors(sample)
+    vectors = word_vectors(docs)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,7 +208,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that a reader marks a document as good, for every document.
 
-    A third of the documents, marked ``held_out``, is not learned from.
+    The labels of a third of the documents, marked ``held_out``, are not learned from.
     """
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     scored = score(docs, *fit(docs, labels.where(~held_out(1, 3))))

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -140,6 +141,18 @@ def test_classifiers_on_held_out_rows(spark, data_root, odd_documents, no_docume
     assert languages.identify(odd_documents, {}).where("lang_pred = 'und'").count() == odd_documents.count()
 
 
+def test_word_vectors_come_from_all_documents(spark, no_documents):
+    rows = [(k, invented(700 + k, 50)) for k in range(40)] + [(40, "unlabelled zebra words zebra stand here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, quality int")
+    vectors, _ = quality.fit(docs, labels)
+    word = quality.items(pa.array(["zebra"]))[0][0]
+    alone = quality.word_vectors(docs.where("doc_id < 40"))
+    assert not alone[word].any() and np.isclose(np.linalg.norm(vectors[word]), 1)
+    assert (quality.word_vectors(docs.repartition(7)) == vectors).all()
+    assert not quality.word_vectors(no_documents).any()
+
+
 @pytest.fixture(scope="module")
 def held_out_toxicity(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
