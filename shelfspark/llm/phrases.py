@@ -8,7 +8,8 @@ without cutting the texts into phrases of each length.
 
 A phrase can't be more frequent than its words. A bitmap of fixed size marks the words that
 are frequent enough; windows end before any other. More words than the bitmap can tell
-apart make it let more of them pass, which costs time but changes no count.
+apart make it let more of them pass, which costs time but changes no count. The most
+frequent words travel as single characters, which more than halves what is shuffled.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ COVERED = 50
 BEST = 2000
 #: Bits of the bitmap of frequent words; 2 MB.
 _BITS = 1 << 24
+#: Characters that stand for the most frequent words while windows are counted, those of one byte first. About 55,000.
+_CODES = [chr(c) for c in range(33, 0xD800) if c != 127]
 
 _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 _BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -60,41 +63,61 @@ class Pieces:
         self.words = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(size.astype(np.int64)), pa.py_buffer(data[inside].tobytes()))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            pieces = Pieces(part)
+            counts = pa.table({"lang": pieces.langs.take(pa.array(pieces.text)), "word": pieces.words.cast(pa.string())}).group_by(["lang", "word"]).aggregate([([], "count_all")])
+            yield from counts.rename_columns({"count_all": "n"}).select(["lang", "word", "n"]).to_batches()
+
+
 def _word_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words fall on each bit."""
     for batch in batches:
         for part in slices(batch):
-            bits, n = np.unique(Pieces(part).bit, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(n)], names=["bit", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(Pieces(part).bit)], names=["bit"])
 
 
-def frequent_words(texts: DataFrame, least: int) -> np.ndarray:
-    """The bitmap: set for every word with ``least`` occurrences in its language, and for some others by chance."""
-    counts = texts.mapInArrow(_word_bits, "bit long, n long").groupBy("bit").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    held = counts.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
+def frequent_words(texts: DataFrame, least: int, scratch: Scratch) -> tuple[np.ndarray, list[str]]:
+    """What tasks need to know of the words that occur ``least`` times in a language.
+
+    First the bitmap: set for each of them, and for some others by chance. Then the most
+    frequent ones, as many as there are short codes, in the codes' order.
+    """
+    words = texts.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    words = scratch.keep(words)
+    bits = words.select("lang", F.col("word").alias("text")).mapInArrow(_word_bits, "bit long")
+    held = bits.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
     bitmap = np.zeros(_BITS // 64, np.int64)
     bitmap[held["at"].to_numpy(np.int64)] = held["bits"].to_numpy(np.int64)
-    return np.unpackbits(bitmap.astype("<i8").view(np.uint8), bitorder="little").astype(bool)
+    short = words.where(F.octet_length("word") <= 32).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(len(_CODES))
+    return np.unpackbits(bitmap.astype("<i8").view(np.uint8), bitorder="little").astype(bool), [r["word"] for r in short.select("word").collect()]
+
 
+def windows(texts: DataFrame, bitmap: np.ndarray, coded: list[str], longest: int) -> DataFrame:
+    """``lang``, ``phrase`` and ``n``: each word with those that follow it, joined by spaces; null for ``n`` words that aren't frequent.
 
-def windows(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n``: each word with those that follow it, joined by spaces; null for ``n`` words that aren't frequent."""
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(bitmap))
+    Words with a code are written as one character, all others after a tab, which no word holds.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((np.packbits(bitmap), coded))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.unpackbits(shared.value).astype(bool)
+        frequent, known_words = np.unpackbits(shared.value[0]).astype(bool), pa.array(shared.value[1], pa.large_string())
+        codes = pa.array(_CODES[:len(known_words)], pa.large_string())
         for batch in batches:
             for part in slices(batch):
                 pieces = Pieces(part)
                 known = frequent[pieces.bit]
+                written = codes.take(pc.index_in(pieces.words, known_words))
+                if written.null_count:
+                    written = pc.coalesce(written, pc.binary_join_element_wise(pa.scalar("", pa.large_string()), pieces.words, pa.scalar("\t", pa.large_string())))
                 start = np.flatnonzero(known)
-                columns, there = [pieces.words.take(pa.array(start))], np.ones(len(start), bool)
+                columns, there = [written.take(pa.array(start))], np.ones(len(start), bool)
                 for k in range(1, longest):
                     # The column that leads by k words ends where the one before it does, where the piece does, or before a rare word.
                     there = there & pieces.goes_on[np.minimum(start + k - 1, len(known) - 1)]
                     at = np.where(there, start + k, 0)
                     there = there & known[at]
-                    columns.append(pieces.words.take(pa.array(at, mask=~there)))
+                    columns.append(written.take(pa.array(at, mask=~there)))
                 joined = pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string()), null_handling="skip")
                 rare, many = np.unique(pieces.text[~known], return_counts=True)
                 yield pa.RecordBatch.from_arrays([
@@ -106,10 +129,24 @@ def windows(texts: DataFrame, bitmap: np.ndarray, longest: int) -> DataFrame:
     return texts.mapInArrow(work, "lang string, phrase string, n long")
 
 
-def frequencies(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
+def _spell_out(phrases: DataFrame, coded: list[str]) -> DataFrame:
+    """``phrases`` with their codes turned back into words."""
+    shared = phrases.sparkSession.sparkContext.broadcast(coded)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word = dict(zip(_CODES, shared.value))
+        for batch in batches:
+            texts = [p and " ".join(w[1:] if w[0] == "\t" else word[w] for w in p.split(" ")) for p in batch.column("phrase").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("phrase"), "phrase", pa.array(texts, pa.string()))
+
+    return phrases.mapInArrow(work, phrases.schema)
+
+
+def frequencies(docs: DataFrame, scratch: Scratch, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
     """``lang``, ``phrase``, ``size`` (its words) and ``n`` of each phrase with ``n`` from ``least``; size 0 stands for all words of a language."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    counted = windows(texts, frequent_words(texts, least), longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    bitmap, coded = frequent_words(texts, least, scratch)
+    counted = windows(texts, bitmap, coded, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
     # One condition that needs ``n``: it can't move below the counts, so that Spark counts once for both uses.
     whole = counted.where(F.when(F.col("n") >= least, size == longest)).select("lang", "phrase", F.lit(longest).alias("size"), "n")
@@ -117,7 +154,7 @@ def frequencies(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) ->
     prefixes = counted.select("lang", *[F.substring_index("phrase", " ", k + 1).alias(c) for k, c in enumerate(levels)], "n")
     summed = prefixes.rollup("lang", *levels).agg(F.sum("n").alias("n"), (longest - 1 - F.bit_count(F.grouping_id())).alias("size"))
     summed = summed.select("lang", F.coalesce(*reversed(levels)).alias("phrase"), "size", "n")
-    return whole.unionByName(summed.where((F.col("size") == 0) | (F.col("size") == size) & (F.col("n") >= least)))
+    return _spell_out(whole.unionByName(summed.where((F.col("size") == 0) | (F.col("size") == size) & (F.col("n") >= least))), coded)
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, covered: int = COVERED, best: int = BEST) -> DataFrame:
@@ -130,7 +167,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, co
     as empty; rows that repeat count each time.
     """
     scratch = Scratch(docs.sparkSession, "phrases")
-    found = scratch.keep(frequencies(docs, longest, least))
+    found = scratch.keep(frequencies(docs, scratch, longest, least))
     phrases = found.where("size > 0").drop("size")
     several = found.where("size > 1").withColumnRenamed("n", "a")
     cuts = several.withColumn("k", F.explode(F.expr("sequence(1, size - 1)"))).select(
