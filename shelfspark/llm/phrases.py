@@ -2,9 +2,9 @@
 
 Every word is counted once, together with the words that follow it up to the longest phrase
 length: columns that lead it by one, two and so on, left empty where a piece of text ends.
-Only these longest windows are counted. A ROLLUP over the counts then adds them up to the
-windows' shorter prefixes, which gives every shorter phrase and word its exact frequency
-without cutting the texts into phrases of each length.
+Only these longest windows are counted. Their counts add up to those of their heads (all
+but the last word), and a ROLLUP adds these up to ever shorter prefixes. That gives every
+shorter phrase and word its exact frequency without cutting the texts into phrases of each length.
 
 A phrase can't be more frequent than its words. A bitmap of fixed size marks the words that
 are frequent enough; windows end before any other. More words than the bitmap can tell
@@ -94,8 +94,9 @@ def frequent_words(texts: DataFrame, least: int, scratch: Scratch) -> tuple[np.n
 
 
 def windows(texts: DataFrame, bitmap: np.ndarray, coded: list[str], longest: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``n``: each word with those that follow it, joined by spaces; null for ``n`` words that aren't frequent.
+    """``lang``, ``head``, ``last`` and ``n``: each word with those that follow it; null for words that aren't frequent.
 
+    ``last`` is the window's last word, null if a piece ends before it, and ``head`` holds those before it, joined by spaces.
     Words with a code are written as one character, all others after a tab, which no word holds.
     """
     shared = texts.sparkSession.sparkContext.broadcast((np.packbits(bitmap), coded))
@@ -118,15 +119,17 @@ def windows(texts: DataFrame, bitmap: np.ndarray, coded: list[str], longest: int
                     at = np.where(there, start + k, 0)
                     there = there & known[at]
                     columns.append(written.take(pa.array(at, mask=~there)))
-                joined = pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string()), null_handling="skip")
+                head = pc.binary_join_element_wise(*columns[:-1], pa.scalar(" ", pa.large_string()), null_handling="skip")
                 rare, many = np.unique(pieces.text[~known], return_counts=True)
-                yield pa.RecordBatch.from_arrays([
-                    pa.concat_arrays([pieces.langs.take(pa.array(pieces.text[start])), pieces.langs.take(pa.array(rare))]),
-                    pa.concat_arrays([joined, pa.nulls(len(rare), pa.large_string())]).cast(pa.string()),
-                    pa.array(np.concatenate([np.ones(len(start), np.int64), many])),
-                ], names=["lang", "phrase", "n"])
+                none = pa.nulls(len(rare), pa.large_string())
+                found = pa.table({
+                    "lang": pa.concat_arrays([pieces.langs.take(pa.array(pieces.text[start])), pieces.langs.take(pa.array(rare))]),
+                    "head": pa.concat_arrays([head, none]).cast(pa.string()), "last": pa.concat_arrays([columns[-1], none]).cast(pa.string()),
+                    "n": np.concatenate([np.ones(len(start), np.int64), many]),
+                }).group_by(["lang", "head", "last"]).aggregate([("n", "sum")])
+                yield from found.rename_columns({"n_sum": "n"}).select(["lang", "head", "last", "n"]).to_batches()
 
-    return texts.mapInArrow(work, "lang string, phrase string, n long")
+    return texts.mapInArrow(work, "lang string, head string, last string, n long")
 
 
 def _spell_out(phrases: DataFrame, coded: list[str]) -> DataFrame:
@@ -146,15 +149,18 @@ def frequencies(docs: DataFrame, scratch: Scratch, longest: int = LONGEST, least
     """``lang``, ``phrase``, ``size`` (its words) and ``n`` of each phrase with ``n`` from ``least``; size 0 stands for all words of a language."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     bitmap, coded = frequent_words(texts, least, scratch)
-    counted = windows(texts, bitmap, coded, longest).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
-    # One condition that needs ``n``: it can't move below the counts, so that Spark counts once for both uses.
-    whole = counted.where(F.when(F.col("n") >= least, size == longest)).select("lang", "phrase", F.lit(longest).alias("size"), "n")
-    levels = [f"first{k}" for k in range(1, longest)]
-    prefixes = counted.select("lang", *[F.substring_index("phrase", " ", k + 1).alias(c) for k, c in enumerate(levels)], "n")
-    summed = prefixes.rollup("lang", *levels).agg(F.sum("n").alias("n"), (longest - 1 - F.bit_count(F.grouping_id())).alias("size"))
-    summed = summed.select("lang", F.coalesce(*reversed(levels)).alias("phrase"), "size", "n")
-    return _spell_out(whole.unionByName(summed.where((F.col("size") == 0) | (F.col("size") == size) & (F.col("n") >= least))), coded)
+    # All windows with one head meet in one task, already summed up where they were found, so that heads need no shuffle of their own.
+    counted = windows(texts, bitmap, coded, longest).repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
+    # One condition that needs ``n``: it can't move below the counts, so that Spark shuffles once for all uses.
+    whole = counted.where(F.when(F.col("n") >= least, F.col("last").isNotNull())).select("lang", F.concat_ws(" ", "head", "last").alias("phrase"), F.lit(longest).alias("size"), "n")
+    heads = counted.groupBy("lang", "head").agg(F.sum("n").alias("n"))
+    levels = [f"first{k}" for k in range(1, longest - 1)]
+    prefixes = heads.select("lang", *[F.substring_index("head", " ", k + 1).alias(c) for k, c in enumerate(levels)], "n")
+    summed = prefixes.rollup("lang", *levels).agg(F.sum("n").alias("n"), (longest - 2 - F.bit_count(F.grouping_id())).alias("size"))
+    summed = summed.select("lang", F.coalesce(*reversed(levels), F.lit(None).cast("string")).alias("phrase"), "size", "n")
+    summed = heads.select("lang", F.col("head").alias("phrase"), F.lit(longest - 1).alias("size"), "n").unionByName(summed)
+    words = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
+    return _spell_out(whole.unionByName(summed.where(F.when(F.col("n") >= least, F.col("size") == words).otherwise(False) | (F.col("size") == 0))), coded)
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, covered: int = COVERED, best: int = BEST) -> DataFrame:
