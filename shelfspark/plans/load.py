@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from shelfspark.operators.scan import running_aggregates
 from shelfspark.schema import CATALOG_TABLES, DUMP_LINES
 from shelfspark.session import work_dir
 from shelfspark.sources import attempts, fs
-from shelfspark.sources.catalog import CatalogStore, empty_catalog, read_catalog, row_counts, table_path, write_catalog
+from shelfspark.sources.catalog import OUTCOME, CatalogStore, empty_catalog, read_catalog, row_counts, table_path, write_catalog
 from shelfspark.sources.dump import Dump
 from shelfspark.sources.dump_text import read_dump_text
 
@@ -38,6 +39,25 @@ from shelfspark.sources.dump_text import read_dump_text
 CHUNK_RECORDS = 54855
 
 
+def batch_additions(stored: dict[str, DataFrame], dump: Dump) -> dict[str, DataFrame]:
+    """What the dump's batch brings to each table by the rules above; its products replace stored ones of the same code."""
+    b = dump.batch_tables()
+    products = upsert_latest(stored["products"].limit(0), dump.products, "asin", "record_pos")
+    known = stored["products"].select("asin").unionByName(products.select("asin"))
+    targets = add_placeholders(known, dump.similar.select(F.col("similar_asin").alias("asin"))).join(known, "asin", "left_anti")
+    return b | {
+        "product_groups": b["product_groups"].join(stored["product_groups"], "name", "left_anti"),
+        "products": products.unionByName(targets, allowMissingColumns=True),
+        "categories": b["categories"].join(stored["categories"].select("id"), "id", "left_anti"),
+    }
+
+
+def with_additions(stored: dict[str, DataFrame], added: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The catalog after a batch brought ``added`` to ``stored``."""
+    kept = stored["products"].join(added["products"].select("asin"), "asin", "left_anti")
+    return {name: append(kept if name == "products" else stored[name], added[name]) for name in CATALOG_TABLES}
+
+
 def merge_batch(stored: dict[str, DataFrame], dump: Dump) -> dict[str, DataFrame]:
     """The merged catalog: ``stored`` with the dump's batch applied by the rules above."""
     b = dump.batch_tables()
@@ -168,36 +188,57 @@ def _violation_frame(spark: SparkSession, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rule string, detail string, n_rows bigint")
 
 
-def apply_batch(spark: SparkSession, store: CatalogStore, stored: dict[str, DataFrame], dump: Dump,
-                load_id: str, base_clean: bool = False) -> tuple[bool, DataFrame]:
-    """Validate ``stored`` + ``dump``; write and publish it as version ``load_id`` when clean.
+def apply_batch(spark: SparkSession, store: CatalogStore, dump: Dump, load_id: str, initial: dict[str, DataFrame] | None = None,
+                label: str = "") -> tuple[bool, DataFrame]:
+    """Merge ``dump`` into the store's catalog and publish the result as version ``load_id`` when it breaks no rule.
 
-    Returns (committed, violations). A load that was already published is
-    not written again; an unfinished attempt of the same load is left unread.
-    With ``base_clean`` (``stored`` is known to break no rule) only the rows
-    the batch brings are checked, which gives the same violations.
+    A store without a catalog starts from ``initial``, or from nothing. Returns (committed,
+    violations). A load that was already published is not written again; an unfinished
+    attempt of the same load is left unread. If another load publishes first, this one is
+    merged and checked again on the new catalog, so that neither loses rows. The store keeps
+    what became of the load, also if it is refused; ``label`` goes with that entry.
     """
+    while not store.is_published(load_id):
+        number, base = store.head()
+        stored = read_catalog(spark, base) if base else initial or empty_catalog(spark)
+        folder = store.new_version_folder(load_id)
+        write_catalog(batch_additions(stored, dump), folder)
+        added = read_catalog(spark, folder)
+        merged = with_additions(stored, added)
+        # A published catalog breaks no rule, so only the batch's own rows can.
+        found = integrity.batch_violations(stored, added, merged) if base or not initial else integrity.violations(merged)
+        # Violations are written, not collected: a bad batch can break millions of keys.
+        checked = attempts.fresh(f"{store.root}/checks/{load_id}")
+        found.write.parquet(checked)
+        found = spark.read.parquet(checked)
+        counts = {r["table_name"]: r["n"] for r in found.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        new = {} if counts else {r["table_name"]: r["n_rows"] for r in row_counts(
+            added | {"products": added["products"].join(stored["products"], "asin", "left_anti")}).collect()}
+        outcome = spark.createDataFrame([(load_id, label, t, not counts, new.get(t, 0), counts.get(t, 0)) for t in CATALOG_TABLES], OUTCOME).coalesce(1)
+        if counts:
+            outcome.write.parquet(attempts.fresh(f"{store.root}/refused/load={load_id}"))
+            return False, found
+        outcome.write.parquet(f"{folder}/_outcome")
+        store.write_version(folder, base, stored)
+        store.publish(load_id, folder, after=number)
+    return True, _violation_frame(spark, [])
+
+
+def apply_once(spark: SparkSession, store: CatalogStore, dump: Callable[[], Dump], load_id: str, initial: dict[str, DataFrame] | None = None,
+               label: str = "") -> tuple[bool, int]:
+    """Like :func:`apply_batch`, but a load that the store has refused before stays refused. Returns (committed, number of violations)."""
+    refused = store.refused(load_id)
     if store.is_published(load_id):
-        return True, _violation_frame(spark, [])
-    merged = merge_batch(stored, dump)
-    if base_clean:
-        batch = dump.batch_tables()
-        batch["products"] = dump.products.groupBy("asin").agg(
-            F.max_by(F.struct("id", "title", "salesrank", "group_name"), "record_pos").alias("w")).select(
-            "asin", "w.*")
-        found = integrity.batch_violations(stored, batch, merged)
-    else:
-        found = integrity.violations(merged)
-    # Violations are written, not collected: a bad batch can break millions of keys.
-    checked = attempts.fresh(f"{store.root}/checks/{load_id}")
-    found.write.parquet(checked)
-    found = spark.read.parquet(checked)
-    if not found.isEmpty():
-        return False, found
-    folder = store.new_version_folder(load_id)
-    write_catalog(merged, folder)
-    store.publish(load_id, folder)
-    return True, found
+        return True, 0
+    if refused:
+        return False, spark.read.schema(OUTCOME).parquet(refused).agg(F.sum("n_violations")).first()[0]
+    committed, found = apply_batch(spark, store, dump().materialize(), load_id, initial, label)
+    return committed, found.count()
+
+
+def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame] | None:
+    """The catalog tables of a data folder; None if it has none."""
+    return read_catalog(spark, data_dir) if any(fs.exists(spark, table_path(data_dir, name)) for name in CATALOG_TABLES) else None
 
 
 def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> list[str]:
@@ -225,21 +266,14 @@ def load_dump_batch(spark: SparkSession, data_dir: str, catalog_root: str | None
     ``data_dir``, or from nothing if there are none.
     """
     store = CatalogStore(spark, catalog_root or default_catalog_root(spark, data_dir))
-    dump_path = table_path(data_dir, DUMP_LINES)
     load_id = batch_load_id(spark, data_dir)
-    dump = Dump.read(spark, dump_path)
+    dump = _dump(spark, data_dir)
     if not store.is_published(load_id):
         dump.materialize()
-    folder = store.current_folder() if catalog_root else None
-    if folder or any(fs.exists(spark, table_path(data_dir, name)) for name in CATALOG_TABLES):
-        stored = read_catalog(spark, folder or data_dir)
-    else:
-        stored = empty_catalog(spark)
-    _, found = apply_batch(spark, store, stored, dump, load_id)
-    return found
+    return apply_batch(spark, store, dump, load_id, stored_tables(spark, data_dir))[1]
 
 
-def load_dump_text(spark: SparkSession, text_path: str, catalog_root: str) -> DataFrame:
+def load_dump_text(spark: SparkSession, text_path: str, catalog_root: str, label: str = "") -> DataFrame:
     """Load dump text files into the store at ``catalog_root``, all or nothing; a new store starts empty.
 
     Loading files again that have not changed does nothing. Returns the violations.
@@ -250,9 +284,7 @@ def load_dump_text(spark: SparkSession, text_path: str, catalog_root: str) -> Da
     load_id = _load_id(spark, "text", text_path, *map(str, state))
     if store.is_published(load_id):
         return _violation_frame(spark, [])
-    folder = store.current_folder()
-    stored = read_catalog(spark, folder) if folder else empty_catalog(spark)
-    return apply_batch(spark, store, stored, Dump(read_dump_text(spark, text_path)).materialize(), load_id)[1]
+    return apply_batch(spark, store, Dump(read_dump_text(spark, text_path)).materialize(), load_id, label=label)[1]
 
 
 def record_numbers(dump: Dump) -> DataFrame:
@@ -283,22 +315,12 @@ def load_dump_chunked(spark: SparkSession, data_dir: str, catalog_root: str | No
     lines = spark.read.parquet(staged)
     chunks = numbered.groupBy("chunk_no").agg(
         F.count(F.lit(1)).alias("n_records"), F.min("record_pos").alias("first_pos")).orderBy("chunk_no").collect()
-    stored = read_catalog(spark, data_dir)
-    # Checked once in full; after that every catalog is one this loop published clean.
-    base_clean = integrity.violations(stored).isEmpty()
+    initial = stored_tables(spark, data_dir)
     results = []
     for ch in chunks:
-        load_id = f"{base_id}-{ch['chunk_no']:06d}"
-        chunk = Dump.from_record_lines(lines.where(F.col("chunk_no") == ch["chunk_no"]).drop("chunk_no"))
-        if not store.is_published(load_id):
-            chunk.materialize()
-        committed, found = apply_batch(spark, store, stored, chunk, load_id, base_clean=base_clean)
-        n_viol = found.count()
-        results.append((ch["chunk_no"], ch["n_records"], ch["first_pos"], committed, n_viol))
-        if committed:
-            # Not the newest catalog: on a rerun that one already holds later chunks.
-            stored = read_catalog(spark, store.folder_of(load_id))
-            base_clean = True
+        chunk = lines.where(F.col("chunk_no") == ch["chunk_no"]).drop("chunk_no")
+        outcome = apply_once(spark, store, lambda: Dump.from_record_lines(chunk), f"{base_id}-{ch['chunk_no']:06d}", initial, f"chunk {ch['chunk_no']}")
+        results.append((ch["chunk_no"], ch["n_records"], ch["first_pos"], *outcome))
     return spark.createDataFrame(
         results, "chunk_no int, n_records bigint, first_pos bigint, committed boolean, n_violations bigint")
 
@@ -350,8 +372,11 @@ def quarantine_reasons(stored: dict[str, DataFrame], dump: Dump) -> DataFrame:
     asin_of = dump.records.select("record_pos", "asin")
     parts = [dump.check_records().select("record_pos", "asin", F.col("rule").alias("reason")),
              asin_of.where(F.col("asin").isNull()).select("record_pos", "asin", F.lit("missing_asin").alias("reason"))]
+    # Records that are bad in themselves claim no key: a later correction can load.
+    broken = parts[0].unionByName(parts[1]).select("record_pos").distinct()
+    entries = dump.products.join(broken, "record_pos", "left_anti")
     for table, keys in FACT_KEYS.items():
-        rows = _fact_rows(dump)[table]
+        rows = _fact_rows(dump)[table].join(broken, "record_pos", "left_anti")
         not_null = F.lit(True)
         for k in keys:
             not_null = not_null & F.col(k).isNotNull()
@@ -363,8 +388,8 @@ def quarantine_reasons(stored: dict[str, DataFrame], dump: Dump) -> DataFrame:
         bad = marked.where(F.col("in_store").isNotNull() | (F.col("record_pos") > F.col("first_pos")) | (F.col("n") > 1))
         parts.append(bad.select("record_pos").distinct().join(asin_of, "record_pos").select(
             "record_pos", "asin", F.lit(f"duplicate_{table}_key").alias("reason")))
-    winners = dump.products.groupBy("asin").agg(F.max("record_pos").alias("record_pos"))
-    batch_ids = dump.products.join(winners, ["asin", "record_pos"]).select("asin", "id", "record_pos")
+    winners = entries.groupBy("asin").agg(F.max("record_pos").alias("record_pos"))
+    batch_ids = entries.join(winners, ["asin", "record_pos"]).select("asin", "id", "record_pos")
     kept_stored = stored["products"].join(winners.select("asin"), "asin", "left_anti").select("asin", "id")
     holders = kept_stored.unionByName(batch_ids.select("asin", "id")).where(F.col("id").isNotNull())
     shared = holders.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -388,7 +413,10 @@ def load_dump_quarantine(spark: SparkSession, data_dir: str, catalog_root: str |
     store = CatalogStore(spark, catalog_root or default_catalog_root(spark, data_dir) + "-quarantine")
     load_id = "q-" + batch_load_id(spark, data_dir)
     dump = _dump(spark, data_dir).materialize()
-    stored = read_catalog(spark, data_dir)
+    initial = stored_tables(spark, data_dir)
+    # A rerun finds the good records in the catalog already; it compares with the one before them.
+    base = store.folder_before(load_id)
+    stored = read_catalog(spark, base) if base else initial or empty_catalog(spark)
     qdir = attempts.fresh(f"{store.root}/quarantine/{load_id}")
     reasons = quarantine_reasons(stored, dump)
     reasons.write.parquet(f"{qdir}/reasons")
@@ -396,7 +424,7 @@ def load_dump_quarantine(spark: SparkSession, data_dir: str, catalog_root: str |
     bad = reasons.select("record_pos").distinct()
     dump.record_text.join(bad, "record_pos").write.parquet(f"{qdir}/records")
     good = Dump.from_record_lines(dump.lines.join(bad, "record_pos", "left_anti")).materialize()
-    committed, found = apply_batch(spark, store, stored, good, load_id)
+    committed, found = apply_batch(spark, store, good, load_id, initial)
     if committed:
         return reasons
     refused = found.select("table_name", "rule").distinct().select(

@@ -24,6 +24,7 @@ CATALOG_TABLES = (
 )
 
 DUMP_LINES = "dump_lines"
+CRAWL_LINES = "crawl_lines"
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -49,6 +50,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "category_paths": _schema(("product_asin", S), ("path_no", I)),
     "path_nodes": _schema(("product_asin", S), ("path_no", I), ("category_id", L), ("depth", I)),
     DUMP_LINES: _schema(("line_id", L), ("file_name", S), ("line_no", L), ("line", S)),
+    CRAWL_LINES: _schema(("line_id", L), ("crawl_date", D), ("file_name", S), ("line_no", L), ("line", S)),
 }
 
 

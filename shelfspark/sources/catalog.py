@@ -9,12 +9,19 @@ keeps each attempt at a load in its own new folder and publishes it by
 creating one small pointer file once all seven tables are written::
 
     <root>/versions/<load_id>/attempt=<t>/<table>.parquet/   written by Spark, with _SUCCESS
+    <root>/versions/<load_id>/attempt=<t>/_parts             text: table, folder below versions/
     <root>/published/<seq>                                  text: <load_id>/attempt=<t>
 
+A load writes only the rows it adds and the products it changes. ``_parts`` names
+these and the folders of earlier loads that make up the rest of each table, oldest
+first; a product counts as its last part has it. Tables of many parts are written
+whole now and then.
+
 A reader resolves the pointer with the highest sequence number, so it sees
-either the old or the new catalog as a whole. An attempt without a pointer was
-cut short; it is never read, and the next run of the same load writes a new
-attempt.
+either the old or the new catalog as a whole. A load can only publish right after the
+catalog that it was built on: if another one came first, its pointer's name is taken.
+An attempt without a pointer was cut short or refused; it is never read, and the next
+run of the same load writes a new attempt.
 """
 
 from __future__ import annotations
@@ -25,14 +32,35 @@ from pyspark.sql import functions as F
 from shelfspark.schema import CATALOG_TABLES, SCHEMAS, key_columns
 from shelfspark.sources import attempts, fs
 
+#: A table of so many parts is written whole by the next load.
+MOST_PARTS = 20
+OUTCOME = "load_id string, label string, table_name string, committed boolean, rows_added bigint, n_violations bigint"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_parts(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """Where the rows of each table of a catalog folder are: in one place, or for a version of a store in several."""
+    parts = {name: [table_path(folder, name)] for name in SCHEMAS}
+    if fs.exists(spark, f"{folder}/_parts"):
+        versions = folder.rstrip("/").rsplit("/", 2)[0]
+        listed = [line.split("\t") for line in fs.read_text(spark, f"{folder}/_parts").splitlines()]
+        parts |= {name: [f"{versions}/{path}" for table, path in listed if table == name] for name in CATALOG_TABLES}
+    return parts
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a catalog folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    paths = table_parts(spark, folder)[name]
+    if name != "products" or len(paths) == 1:
+        return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(paths[0]).withColumn("part", F.lit(0))
+    for k, path in enumerate(paths[1:], 1):
+        rows = rows.unionByName(spark.read.schema(SCHEMAS[name]).parquet(path).withColumn("part", F.lit(k)))
+    values = [c for c in SCHEMAS[name].names if c != "asin"]
+    return rows.groupBy("asin").agg(F.max_by(F.struct(*values), "part").alias("v")).select("asin", "v.*")
 
 
 def read_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -47,12 +75,8 @@ def empty_catalog(spark: SparkSession) -> dict[str, DataFrame]:
 
 def table_is_complete(spark: SparkSession, folder: str, name: str) -> bool:
     """A single Parquet file counts as complete; a folder needs its _SUCCESS marker."""
-    path = table_path(folder, name)
-    if not fs.exists(spark, path):
-        return False
-    if fs.is_dir(spark, path):
-        return fs.exists(spark, f"{path}/_SUCCESS")
-    return True
+    return all(fs.exists(spark, f"{path}/_SUCCESS") if fs.is_dir(spark, path) else fs.exists(spark, path)
+               for path in table_parts(spark, folder)[name])
 
 
 def open_catalog(spark: SparkSession, folder: str, register: bool = True) -> dict[str, DataFrame]:
@@ -82,8 +106,11 @@ def write_catalog(cat: dict[str, DataFrame], folder: str) -> None:
     millions of values.
     """
     for name in CATALOG_TABLES:
-        df = cat[name].select(*[f.name for f in SCHEMAS[name].fields])
-        df.sortWithinPartitions(*key_columns(name)).write.parquet(table_path(folder, name))
+        _write(cat[name], name, table_path(folder, name))
+
+
+def _write(df: DataFrame, name: str, path: str) -> None:
+    df.select(*SCHEMAS[name].names).sortWithinPartitions(*key_columns(name)).write.parquet(path)
 
 
 class CatalogStore:
@@ -102,12 +129,15 @@ class CatalogStore:
         """A new, empty folder for one attempt at a load."""
         return attempts.fresh(f"{self.root}/versions/{load_id}")
 
-    def _pointers(self) -> list[str]:
-        return [n for n in fs.list_names(self.spark, f"{self.root}/published") if n.isdigit()]
-
     def _targets(self) -> list[str]:
         """Published version folders relative to ``versions/``, oldest first."""
-        return [fs.read_text(self.spark, f"{self.root}/published/{p}").strip() for p in sorted(self._pointers())]
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/published") if n.isdigit()]
+        return [fs.read_text(self.spark, f"{self.root}/published/{n}").strip() for n in sorted(names)]
+
+    def head(self) -> tuple[int, str | None]:
+        """Number and folder of the published catalog; 0 and None before the first."""
+        targets = self._targets()
+        return len(targets), f"{self.root}/versions/{targets[-1]}" if targets else None
 
     def current(self) -> str | None:
         """load_id of the published catalog, or None before the first publish."""
@@ -115,14 +145,19 @@ class CatalogStore:
         return targets[-1].split("/", 1)[0] if targets else None
 
     def current_folder(self) -> str | None:
-        targets = self._targets()
-        return f"{self.root}/versions/{targets[-1]}" if targets else None
+        return self.head()[1]
 
     def folder_of(self, load_id: str) -> str | None:
         """The catalog as the load ``load_id`` left it; None if that load was never published."""
         found = [t for t in self._targets() if t.startswith(f"{load_id}/")]
         return f"{self.root}/versions/{found[-1]}" if found else None
 
+    def folder_before(self, load_id: str) -> str | None:
+        """The catalog that the load ``load_id`` was published on, or the current one if it wasn't published yet."""
+        targets = self._targets()
+        at = next((k for k, t in enumerate(targets) if t.startswith(f"{load_id}/")), len(targets))
+        return f"{self.root}/versions/{targets[at - 1]}" if at else None
+
     def history(self) -> list[str]:
         """Published load ids, oldest first."""
         return [t.split("/", 1)[0] for t in self._targets()]
@@ -130,14 +165,46 @@ class CatalogStore:
     def is_published(self, load_id: str) -> bool:
         return load_id in self.history()
 
-    def publish(self, load_id: str, folder: str) -> None:
-        """Make a fully written version folder the catalog, in one file creation."""
+    def write_version(self, folder: str, base: str | None, stored: dict[str, DataFrame]) -> None:
+        """Complete a version folder that holds a load's rows: join them to those of ``base``.
+
+        ``stored`` are the tables that the load was built on. Those that aren't in the store
+        yet, or lie in very many parts there, are written to the folder first.
+        """
+        versions = f"{self.root}/versions/"
+        listed = []
+        for name in CATALOG_TABLES:
+            before = table_parts(self.spark, base)[name] if base else []
+            if not 0 < len(before) < MOST_PARTS:
+                before = [table_path(f"{folder}/before", name)]
+                _write(stored[name], name, before[0])
+            listed += [f"{name}\t{path[len(versions):]}" for path in (*before, table_path(folder, name))]
+        fs.write_text(self.spark, f"{folder}/_parts", "\n".join(listed))
+
+    def publish(self, load_id: str, folder: str, after: int) -> bool:
+        """Make a complete version folder the catalog, in one file creation.
+
+        False, and nothing changes, if the catalog is no longer number ``after``, the one that the load was built on.
+        """
         relative = folder[len(f"{self.root}/versions/"):]
         if not relative.startswith(f"{load_id}/"):
             raise ValueError(f"{folder} is not a version folder of {load_id}")
-        nxt = max((int(p) for p in self._pointers()), default=0) + 1
-        if not fs.write_text(self.spark, f"{self.root}/published/{nxt:012d}", relative):
-            raise RuntimeError("another load published concurrently; rerun the load")
+        return fs.write_text(self.spark, f"{self.root}/published/{after + 1:012d}", relative)
+
+    def refused(self, load_id: str) -> str | None:
+        """Folder with the outcome of a load that was refused; None if there is none."""
+        return attempts.latest(self.spark, f"{self.root}/refused/load={load_id}")
+
+    def outcomes(self) -> DataFrame:
+        """What became of every load so far, published or refused: one row for each load and table.
+
+        ``load_id``, ``label``, ``table_name``, ``committed``, ``rows_added`` and ``n_violations``.
+        """
+        published = self._targets()
+        ids = {t.split("/", 1)[0] for t in published}
+        names = [n[len("load="):] for n in fs.list_names(self.spark, f"{self.root}/refused")]
+        paths = [f"{self.root}/versions/{t}/_outcome" for t in published] + [p for n in names if n not in ids and (p := self.refused(n))]
+        return self.spark.read.schema(OUTCOME).parquet(*paths) if paths else self.spark.createDataFrame([], OUTCOME)
 
 
 def row_counts(cat: dict[str, DataFrame]) -> DataFrame:

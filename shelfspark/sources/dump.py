@@ -46,6 +46,17 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["dump_lines"]).parquet(path)
 
 
+def read_crawl_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of dated crawls as dump lines; ``file_name`` begins with the crawl's date, so that equal names of two crawls stay apart."""
+    lines = spark.read.schema(SCHEMAS["crawl_lines"]).parquet(path)
+    return lines.select("line_id", F.concat_ws("/", F.col("crawl_date").cast("string"), "file_name").alias("file_name"), "line_no", "line")
+
+
+def crawl_date(file_name: str = "file_name") -> Column:
+    """The crawl's date in a name given by :func:`read_crawl_lines`."""
+    return F.to_date(F.substring_index(file_name, "/", 1))
+
+
 def _first_value(label: str) -> Column:
     """Value of the record's first line that starts with ``label``."""
     has = F.col("line").startswith(label)
@@ -196,12 +207,13 @@ class Dump:
 
     # ------------------------------------------------------ extracted tables
     @property
-    def products(self) -> DataFrame:
-        """One product row per record; a discontinued record has NULL fields."""
+    def entries(self) -> DataFrame:
+        """One product row per record, with the record's place and file; a discontinued record has NULL fields."""
         r = self.records
         live = ~F.col("discontinued")
         return r.select(
             "record_pos",
+            "file_name",
             "asin",
             "id",
             F.when(live, F.col("title_text")).alias("title"),
@@ -209,6 +221,11 @@ class Dump:
             F.when(live, F.col("group_text")).alias("group_name"),
         )
 
+    @property
+    def products(self) -> DataFrame:
+        """One product row per record: :attr:`entries` without the file."""
+        return self.entries.drop("file_name")
+
     @property
     def groups(self) -> DataFrame:
         """Distinct non-NULL group names, compared exactly."""

@@ -6,6 +6,7 @@ commit markers and catalog pointers behave the same on a cluster as in tests.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,7 +39,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> bool:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         return False
-    out = fs.create(p, False)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" in str(e.java_exception):
+            return False
+        raise
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -43,6 +43,7 @@ PAIRS = {
     "similar_degrees": (sm.similar_degrees, sm.SIMILAR_DEGREES_SQL),
     "reciprocal_similar_pairs": (sm.reciprocal_similar_pairs, sm.RECIPROCAL_SIMILAR_PAIRS_SQL),
     "similar_same_group_share": (sm.similar_same_group_share, sm.SIMILAR_SAME_GROUP_SHARE_SQL),
+    "category_cross_sell": (sm.category_cross_sell, sm.CATEGORY_CROSS_SELL_SQL),
     "two_hop_similar_pairs": (sm.two_hop_similar_pairs, sm.TWO_HOP_SIMILAR_PAIRS_SQL),
 }
 
