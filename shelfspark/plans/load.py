@@ -19,19 +19,21 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable
+from concurrent.futures import Future
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import InheritableThread
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark import __version__
 from shelfspark.operators import integrity
 from shelfspark.operators.merge import add_placeholders, append, insert_if_absent, upsert_latest
 from shelfspark.operators.scan import running_aggregates
-from shelfspark.schema import CATALOG_TABLES, DUMP_LINES
+from shelfspark.schema import CATALOG_TABLES, CRAWL_LINES, DUMP_LINES
 from shelfspark.session import work_dir
-from shelfspark.sources import attempts, fs
+from shelfspark.sources import attempts, catalog, fs
 from shelfspark.sources.catalog import OUTCOME, CatalogStore, empty_catalog, read_catalog, row_counts, table_path, write_catalog
-from shelfspark.sources.dump import Dump
+from shelfspark.sources.dump import Dump, read_crawl_lines
 from shelfspark.sources.dump_text import read_dump_text
 
 # Records per chunk when loading in fixed chunks: a tenth of the 548,552
@@ -189,14 +191,15 @@ def _violation_frame(spark: SparkSession, rows: list) -> DataFrame:
 
 
 def apply_batch(spark: SparkSession, store: CatalogStore, dump: Dump, load_id: str, initial: dict[str, DataFrame] | None = None,
-                label: str = "") -> tuple[bool, DataFrame]:
+                label: str = "", my_turn: Callable[[], None] | None = None) -> tuple[bool, DataFrame]:
     """Merge ``dump`` into the store's catalog and publish the result as version ``load_id`` when it breaks no rule.
 
     A store without a catalog starts from ``initial``, or from nothing. Returns (committed,
     violations). A load that was already published is not written again; an unfinished
     attempt of the same load is left unread. If another load publishes first, this one is
     merged and checked again on the new catalog, so that neither loses rows. The store keeps
-    what became of the load, also if it is refused; ``label`` goes with that entry.
+    what became of the load, also if it is refused; ``label`` goes with that entry. Loads
+    that must be decided in some order wait for it in ``my_turn``, after the work is done.
     """
     while not store.is_published(load_id):
         number, base = store.head()
@@ -211,6 +214,10 @@ def apply_batch(spark: SparkSession, store: CatalogStore, dump: Dump, load_id: s
         checked = attempts.fresh(f"{store.root}/checks/{load_id}")
         found.write.parquet(checked)
         found = spark.read.parquet(checked)
+        if my_turn:
+            my_turn()
+            if store.head()[0] != number:
+                continue
         counts = {r["table_name"]: r["n"] for r in found.groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
         new = {} if counts else {r["table_name"]: r["n_rows"] for r in row_counts(
             added | {"products": added["products"].join(stored["products"], "asin", "left_anti")}).collect()}
@@ -225,14 +232,14 @@ def apply_batch(spark: SparkSession, store: CatalogStore, dump: Dump, load_id: s
 
 
 def apply_once(spark: SparkSession, store: CatalogStore, dump: Callable[[], Dump], load_id: str, initial: dict[str, DataFrame] | None = None,
-               label: str = "") -> tuple[bool, int]:
+               label: str = "", my_turn: Callable[[], None] | None = None) -> tuple[bool, int]:
     """Like :func:`apply_batch`, but a load that the store has refused before stays refused. Returns (committed, number of violations)."""
     refused = store.refused(load_id)
     if store.is_published(load_id):
         return True, 0
     if refused:
         return False, spark.read.schema(OUTCOME).parquet(refused).agg(F.sum("n_violations")).first()[0]
-    committed, found = apply_batch(spark, store, dump().materialize(), load_id, initial, label)
+    committed, found = apply_batch(spark, store, dump().materialize(), load_id, initial, label, my_turn)
     return committed, found.count()
 
 
@@ -287,6 +294,81 @@ def load_dump_text(spark: SparkSession, text_path: str, catalog_root: str, label
     return apply_batch(spark, store, Dump(read_dump_text(spark, text_path)).materialize(), load_id, label=label)[1]
 
 
+def load_crawls(spark: SparkSession, data_dir: str, store: CatalogStore, together: bool = False) -> None:
+    """Load every crawl of ``crawl_lines`` into a store that starts from the tables of ``data_dir``, by date, each all or nothing.
+
+    With ``together`` all crawls are extracted, merged and checked at the same time. They are
+    still decided by date, and a crawl that finds the catalog changed by then is merged and
+    checked again, so the outcome is the same.
+    """
+    path = table_path(data_dir, CRAWL_LINES)
+    initial = stored_tables(spark, data_dir)
+    dates = [r[0] for r in spark.read.schema("crawl_date date").parquet(path).distinct().orderBy("crawl_date").collect()]
+    done = [Future() for _ in dates]
+
+    def load_one(k: int) -> None:
+        try:
+            wait = (lambda: done[k - 1].result()) if k else None
+            load_id = _load_id(spark, "crawl", str(dates[k]), fs.fingerprint(spark, path))
+            apply_once(spark, store, lambda: Dump(read_crawl_lines(spark, path, dates[k])), load_id, initial, str(dates[k]), wait)
+            done[k].set_result(None)
+        except BaseException as e:
+            done[k].set_exception(e)
+
+    threads = [InheritableThread(target=load_one, args=(k,), session=spark) for k in range(len(dates))]
+    for k, thread in enumerate(threads):
+        thread.start()
+        if not together:
+            done[k].result()
+    for future in done:
+        future.result()
+
+
+def _crawl_store(spark: SparkSession, data_dir: str, catalog_root: str | None, kind: str) -> CatalogStore:
+    """By default a store for each state of the catalog and crawls in ``data_dir``, so that a rerun finds what it did."""
+    state = _load_id(spark, *[fs.fingerprint(spark, table_path(data_dir, name)) for name in (CRAWL_LINES, *CATALOG_TABLES)])
+    return CatalogStore(spark, catalog_root or f"{default_catalog_root(spark, data_dir)}-{kind}-{state}")
+
+
+def catalog_load_report(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
+    """Load all later crawls and report from the store's own record what each brought to every table, refused ones included."""
+    store = _crawl_store(spark, data_dir, catalog_root, "crawls")
+    load_crawls(spark, data_dir, store)
+    crawled = F.col("label").cast("date")
+    return store.outcomes().select(F.dense_rank().over(Window.orderBy(crawled)).alias("load_no"), crawled.alias("crawl_date"),  # seven rows a load
+                                   "table_name", "committed", "rows_added", "n_violations")
+
+
+def overlapping_loads(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
+    """Load all later crawls at the same time; the outcome of each, and the size of the catalog it left."""
+    store = _crawl_store(spark, data_dir, catalog_root, "overlapping")
+    load_crawls(spark, data_dir, store, together=True)
+    loads = store.outcomes().groupBy(F.col("label").cast("date").alias("crawl_date")).agg(
+        F.first("committed").alias("committed"), F.sum("n_violations").alias("n_violations"), F.sum("rows_added").alias("rows_added"))
+    before = row_counts(stored_tables(spark, data_dir) or empty_catalog(spark)).agg(F.sum("n_rows")).scalar()
+    return loads.withColumn("catalog_rows", before + F.sum("rows_added").over(Window.orderBy("crawl_date")))  # one row a load
+
+
+def product_row_counts(cat: dict[str, DataFrame]) -> DataFrame:
+    """Every product with its numbers of links, category paths, path nodes and reviews."""
+    out = cat["products"]
+    for column, table in (("n_similar", "similar_products"), ("n_paths", "category_paths"), ("n_nodes", "path_nodes"), ("n_reviews", "reviews")):
+        counts = cat[table].groupBy(F.col("product_asin").alias("asin")).agg(F.count(F.lit(1)).alias(column))
+        out = out.join(counts, "asin", "left").withColumn(column, F.coalesce(column, F.lit(0)))
+    return out
+
+
+def build_catalog_from_text(spark: SparkSession, text_paths: list[str], catalog_root: str) -> DataFrame:
+    """Build a catalog from nothing but dump text files, one load for each path (a file, folder or pattern), in the given order.
+
+    A load that breaks a rule changes nothing. Returns :func:`product_row_counts` of the catalog.
+    """
+    for path in text_paths:
+        load_dump_text(spark, path, catalog_root, label=path)
+    folder = CatalogStore(spark, catalog_root).current_folder()
+    return product_row_counts(catalog.open_catalog(spark, folder, register=False) if folder else empty_catalog(spark))
+
+
 def record_numbers(dump: Dump) -> DataFrame:
     """Records numbered 0, 1, 2, ... by ``record_pos`` (a distributed running count)."""
     r = dump.records.select("record_pos")

@@ -32,6 +32,7 @@ The pipeline is:
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,9 +47,14 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["dump_lines"]).parquet(path)
 
 
-def read_crawl_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of dated crawls as dump lines; ``file_name`` begins with the crawl's date, so that equal names of two crawls stay apart."""
+def read_crawl_lines(spark: SparkSession, path: str, date: dt.date | None = None) -> DataFrame:
+    """Lines of all dated crawls, or of one, as dump lines.
+
+    ``file_name`` begins with the crawl's date, so that equal names of two crawls stay apart.
+    """
     lines = spark.read.schema(SCHEMAS["crawl_lines"]).parquet(path)
+    if date:
+        lines = lines.where(F.col("crawl_date") == date)
     return lines.select("line_id", F.concat_ws("/", F.col("crawl_date").cast("string"), "file_name").alias("file_name"), "line_no", "line")
 
 

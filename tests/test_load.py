@@ -283,3 +283,32 @@ def test_chunk_rerun_gives_the_same_result(spark, scratch):
     runs = [load.load_dump_chunked(spark, data, catalog_root=f"{scratch}/store", chunk_records=3).orderBy("chunk_no").collect()
             for _ in range(2)]
     assert runs[0] == runs[1]
+
+
+def test_crawls_load_alike_one_by_one_and_together(spark, scratch):
+    """Four made-up crawls: the third repeats the first and is refused, and none loses rows of another."""
+    import datetime as dt
+
+    texts = [CLEAN, SECOND, CLEAN, CLEAN.replace("A00000000", "B00000000").replace("Id:   ", "Id:   1")]
+    rows = [(1000 * k + i, dt.date(2006, 1 + k, 1), "part.txt", i + 1, line) for k, text in enumerate(texts) for i, line in enumerate(text.split("\n"))]
+    data = write_tables(spark, f"{scratch}/data", {**empty_catalog_rows(), "crawl_lines": rows})
+    report = load.catalog_load_report(spark, data, f"{scratch}/one").collect()
+    by_load = {k: {r["table_name"]: r for r in report if r["load_no"] == k} for k in range(1, 5)}
+    assert [by_load[k]["reviews"]["committed"] for k in by_load] == [True, True, False, True]
+    assert {t: r["rows_added"] for t, r in by_load[1].items()} == EXPECTED_COUNTS
+    assert {t: r["rows_added"] for t, r in by_load[2].items()} == {
+        "product_groups": 1, "products": 1, "similar_products": 1, "reviews": 0, "categories": 1, "category_paths": 1, "path_nodes": 2}
+    assert by_load[3]["reviews"]["n_violations"] == 4 and by_load[3]["products"]["rows_added"] == 0
+    store = CatalogStore(spark, f"{scratch}/one")
+    last = cat.read_catalog(spark, store.current_folder())
+    assert last["reviews"].count() == 8 and store.head()[0] == 3
+    # The last load wrote its own rows only, and the product that the second one had changed stays as that left it.
+    assert spark.read.parquet(cat.table_path(store.current_folder(), "reviews")).count() == 4
+    assert {r["asin"]: r["title"] for r in last["products"].collect()}["X000000009"] == "Late Arrival"
+
+    together = load.overlapping_loads(spark, data, f"{scratch}/all").orderBy("crawl_date").collect()
+    assert [r["committed"] for r in together] == [True, True, False, True]
+    for k, r in enumerate(together, 1):
+        assert r["rows_added"] == sum(x["rows_added"] for x in by_load[k].values()) and r["n_violations"] == sum(x["n_violations"] for x in by_load[k].values())
+    assert together[-1]["catalog_rows"] == sum(df.count() for df in last.values())
+    assert load.catalog_load_report(spark, data, f"{scratch}/one").exceptAll(spark.createDataFrame(report)).isEmpty()
