@@ -20,14 +20,14 @@ from shelfspark.llm.texts import slices
 
 PROFILE = 400
 UNDETERMINED = "und"
-#: Letters of the first 65,536 code points; the others count as letters too, as most are.
-_LETTERS = np.fromiter((chr(c).isalpha() for c in range(1 << 16)), bool, 1 << 16)
+#: Which code points are letters, up to the last planes that hold any.
+_LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x40000)), bool, 0x40000)
 
 
 def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a text's words as numbers, and how often each occurs; both ends of a word count as a letter."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _LETTERS[np.minimum(codes, 65535)] | (codes > 65535)
+    letter = _LETTERS[np.minimum(codes, len(_LETTERS) - 1)]
     if not letter.any():
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     codes = np.where(letter, codes, np.uint32(0)).astype(np.uint64)

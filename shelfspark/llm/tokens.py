@@ -8,17 +8,18 @@ batch, or not at all if the task has met it before.
 from __future__ import annotations
 
 import os
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfspark.llm.texts import buffers
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-#: Pieces that a task remembers at once; then it starts anew.
+#: Pieces that a task remembers at once. Then it keeps the half that it met first, among which are the most frequent ones.
 REMEMBERED = 200_000
 
 _BYTES = np.arange(256)
@@ -68,14 +69,12 @@ def _cuts(data: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes columns of texts; special tokens in a text count as ordinary text."""
+    """Encodes columns of texts, with the ids that the tokenizers library gives for each whole text."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
+        # The library looks for these before it splits a text, so a text that holds one stays whole.
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
@@ -85,8 +84,11 @@ class Encoder:
         known = self.known
         new = [p for p in pieces if p not in known]
         if known and len(known) + len(new) > REMEMBERED:
-            self._forget()
-            known, new = self.known, pieces
+            half = min(len(known), REMEMBERED // 2)
+            known = self.known = dict(islice(known.items(), half))
+            self.starts = self.starts[:half + 1]
+            self.ids = self.ids[:self.starts[-1]]
+            new = [p for p in pieces if p not in known]
         if new:
             # A word is one piece for the model too, so it needs no splitting; that saves most of the time.
             plain = [p for p in new if (p[1:] if p[0] == " " else p).isalpha() and (p.isascii() or max(p) < "\u0250")]
@@ -111,6 +113,12 @@ class Encoder:
         data, offsets = buffers(column)
         filled = np.flatnonzero(np.diff(offsets))
         begins = _cuts(data, offsets[filled])
+        marked = np.zeros(len(column), bool)
+        for mark in self.marks:
+            marked |= pc.fill_null(pc.match_substring(column, mark), False).to_numpy(zero_copy_only=False)
+        if marked.any():
+            text = np.searchsorted(offsets, begins, side="right") - 1
+            begins = begins[~marked[text] | (begins == offsets[text])]
         pieces = pa.LargeStringArray.from_buffers(
             len(begins), pa.py_buffer(np.append(begins, len(data)).astype(np.int64)), pa.py_buffer(data)).dictionary_encode()
         place = self._places(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy(zero_copy_only=False)]

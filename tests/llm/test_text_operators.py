@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from shelfspark.llm import coder, fingerprints, packing, texts, token_files, tokens
+from shelfspark.llm import coder, fingerprints, languages, packing, texts, token_files, tokens
 from shelfspark.llm.scratch import Scratch
 from tests.llm.conftest import invented
 
@@ -27,7 +27,6 @@ def test_shingles_are_equal_where_words_are():
 def test_encoder_equals_whole_text_encoding():
     own = tokens.Encoder(tokens.vocabulary_text())
     plain = Tokenizer.from_file(tokens.default_vocabulary())
-    plain.encode_special_tokens = True
     rows = ["don't  x's ''s !'s a1b2 ,b .c", " \n a ", "a ", "b", " ", "é è\n\n  z 你好　ab 🙂", "<|endoftext|>", "", invented(5, 300)]
     for _ in range(2):  # the second time from memory
         ids, starts = own(pa.array([None, *rows]))
@@ -35,6 +34,19 @@ def test_encoder_equals_whole_text_encoding():
         assert got == [[0], *([*plain.encode(r, add_special_tokens=False).ids, 0] for r in rows)]
 
 
+def test_encoder_with_markers_and_little_memory(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 60)
+    plain, encode = Tokenizer.from_file(tokens.default_vocabulary()), tokens.Encoder(tokens.vocabulary_text())
+    for k in range(12):  # made-up texts, some with the marker that ends a document
+        rows = [invented(k, 30), f"a <|endoftext|> b{k}", "", None, "<|endoftext|>", f"{invented(k + 1, 20)} it's <|endoftext|><|endoftext|>x", "<|endoftext", invented(k // 2, 40)]
+        ids, starts = encode(pa.array(rows, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [[*plain.encode(r or "", add_special_tokens=False).ids, 0] for r in rows]
+
+
+def test_letters_of_all_planes():
+    assert not len(languages.grams("\U0001f642 12 \U0001f680!")[0]) and len(languages.grams("\U00020000")[0])
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0] * 5000, list(range(3000)), [4294967295, 1] * 40])
 def test_coder_round_trip(ids):
     ids = np.array(ids, np.uint32)
@@ -55,7 +67,6 @@ def test_token_files_hold_all_ids_in_order(spark, odd_documents, no_documents):
     token_files.write_token_files(odd_documents, path)
     rows = token_files.read_token_files(spark, path).orderBy("start").collect()
     plain = Tokenizer.from_file(tokens.default_vocabulary())
-    plain.encode_special_tokens = True
     want = sorted(((-1 if r.doc_id is None else r.doc_id, r.text or "") for r in odd_documents.collect()))
     assert [-1 if r.doc_id is None else r.doc_id for r in rows] == [k for k, _ in want]
     start = 0
