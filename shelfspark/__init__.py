@@ -6,4 +6,4 @@ answers analytical questions over products, similar-product links, category
 paths and customer reviews. Every job is a Spark DataFrame plan.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

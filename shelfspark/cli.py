@@ -19,12 +19,12 @@ import datetime as dt
 import inspect
 import sys
 
-from shelfspark.plans import dashboard, dump_jobs, exports, learning, load, profile, similar, sketches
+from shelfspark.plans import dashboard, dump_jobs, exports, history, learning, load, profile, similar, sketches
 from shelfspark.session import build_session, ensure_checkpoint_dir
 from shelfspark.streaming import dump as dump_streams
 from shelfspark.streaming import reviews as review_streams
 
-MODULES = (dashboard, profile, similar, dump_jobs, load, sketches, learning, exports, review_streams, dump_streams)
+MODULES = (dashboard, profile, similar, history, dump_jobs, load, sketches, learning, exports, review_streams, dump_streams)
 
 
 def query_functions() -> dict:
