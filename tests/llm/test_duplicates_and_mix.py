@@ -75,6 +75,35 @@ def test_shared_passages_with_small_edits_are_cut_whole(spark):
     assert all(r.kept_doc_id == 0 and abs(r.first_word - 40) <= 1 and abs(r.n_words - 60) <= 2 for r in found.values())
 
 
+def test_passages_equal_brute_force_and_edited_ones_are_found(spark):
+    rng = random.Random(8)
+
+    def own(n: int) -> list[str]:
+        """Words made up for the test, none of them twice."""
+        return [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+
+    rows, want = [], {}
+    for k in range(120):
+        passage = own(35 + k % 40)
+        for doc in (2 * k, 2 * k + 1):
+            before = own(rng.randrange(5000 if k % 10 == 0 else 80))
+            rows.append((doc, " ".join(before + passage + own(rng.randrange(80)))))
+        if len(passage) >= passages.PASSAGE_WORDS:
+            want[2 * k + 1] = (len(before), len(passage), 2 * k)
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.first_word, r.n_words, r.kept_doc_id) for r in got} == want and len(got) == len(want)
+
+    rows = []
+    for k in range(200):
+        passage = own(rng.randrange(55, 90))
+        edited = list(passage)
+        for _ in range(1 + k % 3):
+            edited[rng.randrange(4, len(edited) - 4)] = own(1)[0]
+        rows += [(2 * k, " ".join(own(60) + passage + own(60))), (2 * k + 1, " ".join(own(60) + edited + own(60)))]
+    got = {r.doc_id for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got <= {2 * k + 1 for k in range(200)} and len(got) >= 180
+
+
 def test_edited_repeats_where_the_other_text_repeats_a_half():
     a, b, own = np.arange(100, 130, dtype=np.uint32), np.arange(200, 230, dtype=np.uint32), np.arange(300, 340, dtype=np.uint32)
     edited = np.concatenate([a, [1], b]).astype(np.uint32)
