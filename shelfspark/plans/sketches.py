@@ -2,13 +2,15 @@
 
 These answer "roughly how many" questions with bounded memory per task:
 HyperLogLog++ for distinct reviewers, a quantile sketch for votes, and
-map-side combined counts for heavy reviewers. Sampling is decided per row
+a frequent-items sketch for heavy reviewers. Sampling is decided per row
 from a hash of the row and a seed, so it is reproducible whatever the
 partitioning of the input.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +35,22 @@ def approx_votes_quantiles_per_group(spark: SparkSession, data_dir: str, accurac
 
 
 def approx_top_reviewers_per_group(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
-    """Reviewers holding at least ``support`` of their group's reviews.
+    """Reviewers holding at least ``support`` of their group's reviews, found with a fixed number of counters.
 
-    Counts per (group, customer) are combined map-side, so every task holds
-    at most one counter per customer it sees; the per-group totals are a
-    second small aggregate. The counts are exact, which meets any error bound.
+    Each task keeps one frequent-items sketch per group, and sketches are merged, so neither
+    memory nor shuffle grows with the number of customers. A count is too high by at most a quarter
+    of ``support`` times the group's reviews: no heavy reviewer is missed, and none is
+    returned who holds less than three quarters of ``support``.
     """
+    # A sketch of m counters is off by at most 3.5 * 0.75 / m of all rows.
+    counters = math.ceil(3.5 * 0.75 * 4 / support)
+    most = math.ceil(2 / support)
     rv = reviews_with_group(spark, data_dir)
-    per = rv.groupBy("group_name", "customer_id").agg(F.count(F.lit(1)).alias("c"))
-    totals = rv.groupBy("group_name").agg(F.count(F.lit(1)).alias("n_reviews"))
-    j = per.join(totals, per["group_name"].eqNullSafe(totals["group_name"]))
-    return j.where(F.col("c") >= F.lit(support) * F.col("n_reviews")).select(
-        per["group_name"], "customer_id", F.col("c").cast("double").alias("est_count"), "n_reviews")
+    heavy = rv.groupBy("group_name").agg(
+        F.expr(f"approx_top_k(customer_id, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("n_reviews"))
+    heavy = heavy.select("group_name", "n_reviews", F.inline("top"))
+    return heavy.where(F.col("count") >= F.lit(support) * F.col("n_reviews")).select(
+        "group_name", F.col("item").alias("customer_id"), F.col("count").cast("double").alias("est_count"), "n_reviews")
 
 
 def sample_reviews_per_group(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -7,6 +7,8 @@ import math
 
 import duckdb
 
+from pyspark.sql import functions as F
+
 from shelfspark.plans import learning, sketches
 
 
@@ -56,6 +58,21 @@ def test_heavy_reviewers(spark, data_root):
         assert abs(r["est_count"] - counts[(g, c)]) <= 0.005 * totals[g]
 
 
+def test_heavy_reviewers_among_more_customers_than_counters(spark, data_root, scratch):
+    """Made-up reviewers: twenty with 1.2% of all reviews each, ten with 0.4%, and 72,000 with one review."""
+    read = spark.read.parquet(f"{data_root}/sf0.001/reviews.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/products.parquet").write.parquet(f"{scratch}/products.parquet")
+    asin = read.first()["product_asin"]
+    who = F.when(F.col("id") < 24_000, F.concat(F.lit("heavy"), F.col("id") % 20)).when(
+        F.col("id") < 28_000, F.concat(F.lit("medium"), F.col("id") % 10)).otherwise(F.concat(F.lit("c"), F.col("id")))
+    made = {"product_asin": F.lit(asin), "customer_id": who}
+    rows = spark.range(0, 100_000, 1, 16).orderBy(F.xxhash64("id"))
+    rows.select(*[made.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in read.schema]).write.parquet(f"{scratch}/reviews.parquet")
+    got = {r["customer_id"]: r for r in sketches.approx_top_reviewers_per_group(spark, scratch).collect()}
+    assert set(got) == {f"heavy{k}" for k in range(20)}
+    assert all(abs(r["est_count"] - 1200) <= 250 and r["n_reviews"] == 100_000 for r in got.values())
+
+
 def test_sample_is_reproducible_and_within_bounds(spark, data_root):
     folder = f"{data_root}/sf0.01"
     f = 0.05
