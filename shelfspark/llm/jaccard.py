@@ -220,9 +220,9 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, recall: flo
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """The documents, with all columns, that are the first of their class; those without a ``doc_id`` stay as well."""
-    first = similar_documents(docs).where("doc_id = class_id").select(F.col("doc_id").alias("first_id"))
+    first = similar_documents(docs).where("doc_id = class_id").select("doc_id")
     known = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return known.join(first, F.col("doc_id") == F.col("first_id"), "left_semi").unionByName(docs.where("doc_id is null"))
+    return known.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

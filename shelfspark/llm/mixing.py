@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfspark.llm.columns import whole_row
 from shelfspark.llm.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -130,7 +131,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     print_ = F.xxhash64(F.coalesce("text", F.lit("")))
     taken = mix(docs.select("doc_id", "source", words().alias("size"), print_.alias("print")), Scratch(docs.sparkSession, "mixing"))
     taken = taken.where("copies > 0").groupBy("doc_id", "print").agg(F.max("copies").alias("copies"))
-    both = docs.select(F.struct(*docs.columns).alias("row")).select("row", F.col("row.doc_id").alias("id"), F.xxhash64(
+    both = docs.select(whole_row(docs)).select("row", F.col("row.doc_id").alias("id"), F.xxhash64(
         F.coalesce("row.text", F.lit(""))).alias("print2")).join(taken, F.expr("id <=> doc_id and print2 = print"))
     return both.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")
 

@@ -113,6 +113,15 @@ def test_edited_repeats_where_the_other_text_repeats_a_half():
     assert passages.edited_repeats(edited, np.concatenate([a, own, b])) == []
 
 
+def test_columns_of_any_name_are_kept(spark):
+    rows = [(k, invented(700 + k % 3, 80), "a", 1, 2, 3) for k in range(6)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", "first_id", "a.b", "c`d"])
+    for step in (jaccard.without_near_copies, passages.without_shared_passages, mixing.mixed_documents):
+        got = step(docs)
+        assert got.columns == docs.columns
+        assert {tuple(r)[3:] for r in got.collect()} == {(1, 2, 3)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
