@@ -2,8 +2,8 @@
 
 A rotation learned on a bounded sample turns every vector into a code of up to 64 bits
 that keeps near vectors near and uses each bit about evenly. Tables index all codes, each
-by another choice of bits, as many as it takes for two vectors at the threshold to meet in
-one of them with probability 0.999. Vectors that meet are compared by their original values.
+by another choice of bits, so that two vectors at the threshold meet in one of them.
+Vectors that meet are compared by their original values. Equal vectors are indexed as one.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from shelfspark.operators.graph import connected_components
 THRESHOLD = 0.98
 #: Vectors that the rotation is learned on at most, about.
 SAMPLE = 10_000
-#: Chance that two vectors at the threshold meet in no table.
+#: Chance that two vectors at the threshold meet in no table, if tables were independent. As they
+#: share bits, about 0.01 are missed among a million vectors and 0.02 among 30 million.
 MISSED = 0.001
 
 
@@ -72,8 +73,11 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     rows = vectors.where("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.*")
     rows = rows.select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("embedding"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    rows = rows.withColumn("print", F.when(F.col("label").isNotNull() & sound, F.struct(
+        F.xxhash64("label", "embedding").alias("a"), F.xxhash64(F.lit(1), "embedding", "label").alias("b"))))
     rows = scratch.keep(rows)
-    usable = rows.where("label is not null").where(sound)
+    copies = scratch.keep(rows.where("print is not null").groupBy("print").agg(F.min("vec_id").alias("head"), F.count(F.lit(1)).alias("copies")))
+    usable = scratch.keep(rows.join(copies.select(F.col("head").alias("vec_id"), "copies"), "vec_id").drop("print"))
     counts = {r["size"]: r["n"] for r in usable.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n")).collect()}
     codes = {}
     for size, n in counts.items():
@@ -94,7 +98,7 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     coded = usable.select("vec_id", "label", F.size("embedding").alias("size"), keys("embedding").alias("keys"))
     placed = coded.select("vec_id", "label", "size", F.col("keys")[0].alias("code"), F.posexplode(F.slice("keys", 2, 1 << 20)).alias("table", "part"))
     placed = cells(placed, ["label", "size", "table", "part"], "vec_id").select("vec_id", "code", "table", "side", "sides", "cell")
-    placed = gather(placed.join(usable.select("vec_id", "embedding"), "vec_id"))
+    placed = gather(placed.join(usable.select("vec_id", "embedding", "copies"), "vec_id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in each_cell(batches):
@@ -113,15 +117,17 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 for mask in masks[v.shape[1]][:cell.column("table")[0].as_py()]:
                     new &= apart & mask != 0
                 some = np.unique(a)
-                n = np.bincount(a[new], minlength=len(ids))
+                n = np.bincount(a[new], cell.column("copies").to_numpy()[b[new]], len(ids)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(n[some]), pa.array(roots(linked, ids)[some])], names=["vec_id", "n", "root"])
 
     found = scratch.keep(placed.mapInArrow(compare, "vec_id long, n long, root long"))
-    links = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    links = found.groupBy(F.col("vec_id").alias("head")).agg(F.sum("n").alias("n"))
     component = connected_components(found.select(F.col("vec_id").alias("node")), found.select(F.col("vec_id").alias("src"), F.col("root").alias("dst")))
-    out = rows.select("vec_id").join(links, "vec_id", "left").join(component.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    known = copies.join(links, "head", "left").join(component.withColumnRenamed("node", "head"), "head", "left").select(
+        "print", F.coalesce("component", "head").alias("component"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"))
     component_id = F.coalesce("component", "vec_id")
-    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component_id.alias("component_id"), (component_id == F.col("vec_id")).alias("kept"))
+    return rows.select("vec_id", "print").join(known, "print", "left").select(
+        "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component_id.alias("component_id"), (component_id == F.col("vec_id")).alias("kept"))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

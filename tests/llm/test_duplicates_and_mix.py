@@ -141,6 +141,20 @@ def test_near_vectors_equal_brute_force(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_equal_vectors_link_without_being_compared(spark, monkeypatch):
+    met = []
+    gather = embeddings.gather
+    monkeypatch.setattr(embeddings, "gather", lambda placed: met.append(placed.count()) or gather(placed))
+    rng = np.random.default_rng(4)
+    one, two = rng.normal(size=(2, 16))
+    vectors = [one] * 2000 + [one + rng.normal(scale=0.01, size=16)] * 3 + [two]
+    rows = [(k, [float(x) for x in v], "x") for k, v in enumerate(vectors)]
+    got = {r.vec_id: r for r in embeddings.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")).collect()}
+    assert met[0] < 200
+    assert all(got[k].n_links == 2002 and got[k].component_id == 0 for k in range(2003))
+    assert got[0].kept and not got[2000].kept and got[2003].kept and got[2003].n_links == 0
+
+
 def test_mix_comes_near_its_targets(spark, odd_documents, no_documents):
     rng = random.Random(5)
     rows = [(k, rng.choice(("a", "a", "a", "b", "c", "d", None)), int(rng.lognormvariate(5, 1))) for k in range(4000)]
