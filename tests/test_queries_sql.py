@@ -8,6 +8,7 @@ import pytest
 
 from shelfspark.plans import dashboard as q
 from shelfspark.plans import profile as pr
+from shelfspark.plans import reviewers, sales
 from shelfspark.plans import similar as sm
 from tests.helpers import duck, norm
 
@@ -44,6 +45,8 @@ PAIRS = {
     "reciprocal_similar_pairs": (sm.reciprocal_similar_pairs, sm.RECIPROCAL_SIMILAR_PAIRS_SQL),
     "similar_same_group_share": (sm.similar_same_group_share, sm.SIMILAR_SAME_GROUP_SHARE_SQL),
     "category_cross_sell": (sm.category_cross_sell, sm.CATEGORY_CROSS_SELL_SQL),
+    "lockstep_reviewers": (reviewers.lockstep_reviewers, reviewers.LOCKSTEP_REVIEWERS_SQL),
+    "sales_rating_correlation": (sales.sales_rating_correlation, sales.SALES_RATING_CORRELATION_SQL),
     "two_hop_similar_pairs": (sm.two_hop_similar_pairs, sm.TWO_HOP_SIMILAR_PAIRS_SQL),
 }
 
