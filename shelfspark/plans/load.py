@@ -16,6 +16,7 @@ not at all.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 from collections.abc import Callable
@@ -294,22 +295,30 @@ def load_dump_text(spark: SparkSession, text_path: str, catalog_root: str, label
     return apply_batch(spark, store, Dump(read_dump_text(spark, text_path)).materialize(), load_id, label=label)[1]
 
 
-def load_crawls(spark: SparkSession, data_dir: str, store: CatalogStore, together: bool = False) -> None:
+def crawl_load_id(spark: SparkSession, data_dir: str, date: dt.date) -> str:
+    return _load_id(spark, "crawl", str(date), fs.fingerprint(spark, table_path(data_dir, CRAWL_LINES)))
+
+
+def load_crawls(spark: SparkSession, data_dir: str, store: CatalogStore, together: bool = False,
+                after: dt.date | None = None, initial: dict[str, DataFrame] | None = None) -> list[dt.date]:
     """Load every crawl of ``crawl_lines`` into a store that starts from the tables of ``data_dir``, by date, each all or nothing.
 
+    With ``after`` only later crawls are loaded; ``initial`` replaces the tables to start from. Returns the dates of all crawls.
+
     With ``together`` all crawls are extracted, merged and checked at the same time. They are
     still decided by date, and a crawl that finds the catalog changed by then is merged and
     checked again, so the outcome is the same.
     """
     path = table_path(data_dir, CRAWL_LINES)
-    initial = stored_tables(spark, data_dir)
-    dates = [r[0] for r in spark.read.schema("crawl_date date").parquet(path).distinct().orderBy("crawl_date").collect()]
+    initial = initial or stored_tables(spark, data_dir)
+    known = [r[0] for r in spark.read.schema("crawl_date date").parquet(path).distinct().orderBy("crawl_date").collect()]
+    dates = [d for d in known if after is None or d > after]
     done = [Future() for _ in dates]
 
     def load_one(k: int) -> None:
         try:
             wait = (lambda: done[k - 1].result()) if k else None
-            load_id = _load_id(spark, "crawl", str(dates[k]), fs.fingerprint(spark, path))
+            load_id = crawl_load_id(spark, data_dir, dates[k])
             apply_once(spark, store, lambda: Dump(read_crawl_lines(spark, path, dates[k])), load_id, initial, str(dates[k]), wait)
             done[k].set_result(None)
         except BaseException as e:
@@ -322,9 +331,10 @@ def load_crawls(spark: SparkSession, data_dir: str, store: CatalogStore, togethe
             done[k].result()
     for future in done:
         future.result()
+    return known
 
 
-def _crawl_store(spark: SparkSession, data_dir: str, catalog_root: str | None, kind: str) -> CatalogStore:
+def crawl_store(spark: SparkSession, data_dir: str, catalog_root: str | None, kind: str) -> CatalogStore:
     """By default a store for each state of the catalog and crawls in ``data_dir``, so that a rerun finds what it did."""
     state = _load_id(spark, *[fs.fingerprint(spark, table_path(data_dir, name)) for name in (CRAWL_LINES, *CATALOG_TABLES)])
     return CatalogStore(spark, catalog_root or f"{default_catalog_root(spark, data_dir)}-{kind}-{state}")
@@ -332,16 +342,16 @@ def _crawl_store(spark: SparkSession, data_dir: str, catalog_root: str | None, k
 
 def catalog_load_report(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
     """Load all later crawls and report from the store's own record what each brought to every table, refused ones included."""
-    store = _crawl_store(spark, data_dir, catalog_root, "crawls")
+    store = crawl_store(spark, data_dir, catalog_root, "crawls")
     load_crawls(spark, data_dir, store)
-    crawled = F.col("label").cast("date")
-    return store.outcomes().select(F.dense_rank().over(Window.orderBy(crawled)).alias("load_no"), crawled.alias("crawl_date"),  # seven rows a load
+    crawled = F.col("label").try_cast("date")
+    return store.outcomes().where(crawled.isNotNull()).select(F.dense_rank().over(Window.orderBy(crawled)).alias("load_no"), crawled.alias("crawl_date"),  # seven rows a load
                                    "table_name", "committed", "rows_added", "n_violations")
 
 
 def overlapping_loads(spark: SparkSession, data_dir: str, catalog_root: str | None = None) -> DataFrame:
     """Load all later crawls at the same time; the outcome of each, and the size of the catalog it left."""
-    store = _crawl_store(spark, data_dir, catalog_root, "overlapping")
+    store = crawl_store(spark, data_dir, catalog_root, "overlapping")
     load_crawls(spark, data_dir, store, together=True)
     loads = store.outcomes().groupBy(F.col("label").cast("date").alias("crawl_date")).agg(
         F.first("committed").alias("committed"), F.sum("n_violations").alias("n_violations"), F.sum("rows_added").alias("rows_added"))
