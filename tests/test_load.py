@@ -121,6 +121,16 @@ def test_open_catalog_refuses_incomplete(spark, scratch):
         load.open_catalog(spark, broken)
 
 
+def test_open_catalog_of_part_files_without_markers(spark, scratch):
+    data = _data_dir(spark, f"{scratch}/data")
+    for name in CATALOG_TABLES:
+        os.remove(f"{data}/{name}.parquet/_SUCCESS")
+    assert {r["table_name"] for r in load.open_catalog(spark, data).collect()} == set(CATALOG_TABLES)
+    os.mkdir(f"{data}/reviews.parquet/_temporary")  # as a write that was cut short leaves it
+    with pytest.raises(FileNotFoundError, match="reviews"):
+        load.open_catalog(spark, data)
+
+
 def test_chunked_load_commits_each_chunk(spark, scratch):
     data = _data_dir(spark, f"{scratch}/data")
     rows = load.load_dump_chunked(spark, data, catalog_root=f"{scratch}/store", chunk_records=2).orderBy(
