@@ -107,6 +107,21 @@ def test_recommendations_exclude_reviewed_products(spark, data_root):
     assert not any((r["customer_id"], r["product_asin"]) in reviewed for r in rows)
 
 
+def test_recommendation_candidates_are_dealt_out_once(spark, data_root):
+    """Candidates outnumber the reviews, so only products and their links may be shuffled by candidate."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}  # plans as for large tables
+    before = {name: spark.conf.get(name) for name in large}
+    try:
+        for name, value in large.items():
+            spark.conf.set(name, value)
+        plan = learning.product_recommendations(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("Exchange hashpartitioning(candidate") == 1
+    assert "Exchange hashpartitioning(customer_id#" in plan
+
+
 def test_recommendations_recover_held_out_reviews(spark, data_root):
     # Recommendations from reviews before 2006 must find later reviews about as
     # often as the strongest simple baseline here, the most reviewed products.
