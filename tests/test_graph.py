@@ -93,3 +93,11 @@ def test_unfinished_components_raise(spark):
     nodes = spark.range(41).withColumnRenamed("id", "node")
     with pytest.raises(RuntimeError):
         graph.connected_components(nodes, edges, max_rounds=1)
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    edges = spark.createDataFrame([(k, k + 1) for k in range(300)], "src long, dst long")
+    found = graph.connected_components(spark.range(301).withColumnRenamed("id", "node"), edges)
+    assert found.where("component = 0").count() == 301
+    # Spark plans the next step by this estimate; one that multiplies every round takes ever longer to work out.
+    assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 20
