@@ -322,3 +322,18 @@ def test_crawls_load_alike_one_by_one_and_together(spark, scratch):
         assert r["rows_added"] == sum(x["rows_added"] for x in by_load[k].values()) and r["n_violations"] == sum(x["n_violations"] for x in by_load[k].values())
     assert together[-1]["catalog_rows"] == sum(df.count() for df in last.values())
     assert load.catalog_load_report(spark, data, f"{scratch}/one").exceptAll(spark.createDataFrame(report)).isEmpty()
+
+
+def test_refused_loads_check_the_starting_tables_once(spark, scratch, monkeypatch):
+    from shelfspark.operators import integrity
+    first = _data_dir(spark, f"{scratch}/first")
+    load.load_dump_batch(spark, first, catalog_root=f"{scratch}/store")
+    start = cat.read_catalog(spark, CatalogStore(spark, f"{scratch}/store").current_folder())
+    dump, whole, checks = load._dump(spark, first).materialize(), integrity.violations, []
+    expected = whole(load.merge_batch(start, dump)).collect()
+    monkeypatch.setattr(integrity, "violations", lambda tables: checks.append(tables) or whole(tables))
+    store = CatalogStore(spark, f"{scratch}/refusing")
+    for load_id in ("one", "two"):
+        committed, found = load.apply_batch(spark, store, dump, load_id, start)
+        assert not committed and sorted(found.collect()) == sorted(expected) != []
+    assert len(checks) == 1
