@@ -101,3 +101,12 @@ def test_size_estimates_do_not_grow_with_the_rounds(spark):
     assert found.where("component = 0").count() == 301
     # Spark plans the next step by this estimate; one that multiplies every round takes ever longer to work out.
     assert int(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 1 << 20
+
+
+def test_rank_rounds_move_numbers_instead_of_names(spark, monkeypatch):
+    written, keep = [], graph.Scratch.keep
+    monkeypatch.setattr(graph.Scratch, "keep", lambda self, df: written.append(dict(df.dtypes)) or keep(self, df))
+    nodes = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    scores = dict(map(tuple, graph.pagerank(nodes, spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")).collect()))
+    assert abs(sum(scores.values()) - 1) < 1e-9 and scores["a"] == pytest.approx(scores["b"]) and scores["c"] < scores["a"]
+    assert len(written) > 3 and [kinds for kinds in written if "string" in kinds.values()] == written[:1]
