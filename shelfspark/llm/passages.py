@@ -4,7 +4,8 @@ A shared passage may stand anywhere in a line, among text of its own, so paragra
 not compared as the author cut them. A paragraph is a fixed number of words that begins at
 a mark, the smallest shingle of its surroundings, so a passage has the same paragraphs
 wherever it stands. MinHash bands of paragraphs are joined; a band that two documents
-share names them as candidates.
+share names them as candidates. If many share it, each is compared with the first of them, and
+with the first of those that share a whole passage around the paragraph.
 
 Candidates are then compared word by word. Equal parts that follow each other in both,
 apart from a small edit, are one passage, and only passages of full length count. A passage
@@ -38,7 +39,12 @@ EDITED_WORDS, EDITED_SHARE = 10, 0.1
 #: Long texts are compared in parts of so many words, which share some words with the next part.
 PART_WORDS, PART_MARGIN = 2048, 96
 
+#: Where at most so many paragraphs are alike, all their documents are compared with each other.
+FEW = 8
+
 _SIGNATURE = MinHash(BANDS * BAND_ROWS, seed=11)
+#: Factors of the words of a shortest passage in its hash.
+_PLACES = np.random.default_rng(13).integers(1, 1 << 63, PASSAGE_WORDS, dtype=np.uint64) | np.uint64(1)
 
 
 def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -135,8 +141,24 @@ def edited_repeats(a: np.ndarray, b: np.ndarray, least_words: int = PASSAGE_WORD
     return out
 
 
-def _candidates(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Parts of documents that share a band with a part of an earlier document: ``doc_id``, ``part``, ``kept``, ``kept_part``."""
+def _meetings(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows whose ``key`` several documents hold, with the first document (``kept``, ``kept_part``) and the number of rows (``n``)."""
+    first = rows.groupBy("key").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"), F.min_by("part", "doc_id").alias("kept_part"), F.count(F.lit(1)).alias("n"))
+    # Written first, so that the join deals both sides out itself and may split a key that very many documents hold.
+    first = scratch.keep(first.where("kept < last").drop("last"))
+    return scratch.keep(rows.join(first, "key"))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Parts to compare: ``doc_id``, ``part``, ``kept``, ``kept_part``. All that share a key if they are few, else each with the first document."""
+    few = met.where(F.col("n") <= FEW).groupBy("key").agg(F.collect_set(F.struct("doc_id", "part")).alias("all"))
+    few = few.select(F.explode("all").alias("own"), "all").select("own", F.explode("all").alias("other")).where("own.doc_id > other.doc_id")
+    many = met.where((F.col("n") > FEW) & (F.col("doc_id") > F.col("kept"))).select("doc_id", "part", "kept", "kept_part")
+    return few.select("own.doc_id", "own.part", F.col("other.doc_id").alias("kept"), F.col("other.part").alias("kept_part")).unionByName(many)
+
+
+def _shared_paragraphs(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Paragraphs that share a band with one of another document; ``word`` is the first word."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,20 +167,49 @@ def _candidates(docs: DataFrame, scratch: Scratch) -> DataFrame:
                 part = np.maximum(word - PART_MARGIN, 0) // PART_WORDS
                 fresh = np.ones(len(text), bool)  # texts that repeat a few words have the same paragraph again and again
                 fresh[1:] = (bands[1:] != bands[:-1]).any(axis=1) | (text[1:] != text[:-1]) | (part[1:] != part[:-1])
-                bands, text, part = bands[fresh], text[fresh], part[fresh]
+                bands, text, word = bands[fresh], text[fresh], word[fresh]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(bands.ravel().view(np.int64)), rows.column("doc_id").take(pa.array(np.repeat(text, BANDS))), pa.array(np.repeat(part, BANDS), pa.int32())],
-                    names=["band", "doc_id", "part"])
+                    pa.array(bands.ravel().view(np.int64)), rows.column("doc_id").take(pa.array(np.repeat(text, BANDS))), pa.array(np.repeat(word, BANDS), pa.int32())],
+                    names=["key", "doc_id", "word"])
 
-    cut = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(work, "band long, doc_id long, part int")
-    first = cut.groupBy("band").agg(F.min("doc_id").alias("kept"), F.max("doc_id").alias("last"), F.min_by("part", "doc_id").alias("kept_part"))
-    # Written first, so that the join deals both sides out itself and may split a band that very many documents hold.
-    first = scratch.keep(first.where("kept < last").drop("last"))
-    return scratch.keep(cut.join(first, "band").where("doc_id > kept").select("doc_id", "part", "kept", "kept_part").distinct())
+    cut = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(work, "key long, doc_id long, word int")
+    return _meetings(cut.withColumn("part", F.expr(f"cast(greatest(word - {PART_MARGIN}, 0) div {PART_WORDS} as int)")), scratch)
+
+
+def longer_keys(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Keys of the shortest passages around the paragraphs at ``marks``, for those that many documents share.
+
+    Whoever shares a passage has such a key in common, so the first document with that key holds it too.
+    Each passage has two: a hash of all its words, and one of its ends and the mark, which stays
+    equal when words between them are edited.
+    """
+    starts = marks[:, None] - np.arange(MARK_WORDS)
+    there = (starts >= 0) & (starts <= len(words) - PASSAGE_WORDS)
+    if not there.any():
+        return np.zeros(0, np.uint64)
+    mark, start = np.broadcast_to(marks[:, None], starts.shape)[there], starts[there]
+    whole = (np.lib.stride_tricks.sliding_window_view(words, PASSAGE_WORDS)[np.unique(start)] * _PLACES).sum(axis=1, dtype=np.uint64)
+    values = shingles(words, np.array([0, len(words)]))[0]
+    ends = mix(mix(values[start] + (mark - start).astype(np.uint64)) + values[mark]) + values[start + PASSAGE_WORDS - SHINGLE_WORDS]
+    return np.unique(mix(np.concatenate([whole, ends])))
+
+
+def _longer_pairs(text: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs like :func:`_pairs` of parts that share more than a paragraph which many documents hold."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, part, data, marks in zip(*(c.to_pylist() for c in batch.columns)):
+                keys = longer_keys(np.frombuffer(data, np.uint16), np.array(marks) - part * PART_WORDS)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), doc)), pa.array(np.full(len(keys), part, np.int32))],
+                                                 names=["key", "doc_id", "part"])
+
+    keys = text.where(F.size("marks") > 0).select("id", "at", "words", "marks").mapInArrow(work, "key long, doc_id long, part int")
+    return _pairs(_meetings(keys, scratch))
 
 
 def _hashed_parts(docs: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataFrame:
-    """Hashes of the words of each wanted part; ``row`` numbers the rows.
+    """Hashes of the words of each wanted part, with its ``marks``; ``row`` numbers the rows.
 
     A hash has 16 bits, so that texts move in a third of their size. Texts are compared by five
     words in a row, which 80 bits tell apart. At either end of a passage, one of 65,536 words may
@@ -178,7 +229,7 @@ def _hashed_parts(docs: DataFrame, wanted: DataFrame, scratch: Scratch) -> DataF
                                                      names=["id", "at", "words"])
 
     text = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(work, "id long, at int, words binary")
-    return scratch.keep(text.join(wanted, ["id", "at"], "left_semi").withColumn("row", F.monotonically_increasing_id()))
+    return scratch.keep(text.join(wanted, ["id", "at"]).withColumn("row", F.monotonically_increasing_id()))
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
@@ -192,9 +243,10 @@ def shared_passages(docs: DataFrame) -> DataFrame:
     repeat a ``doc_id``, any one is compared.
     """
     scratch = Scratch(docs.sparkSession, "passages")
-    pairs = _candidates(docs, scratch)
-    ends = F.array(F.struct(F.col("doc_id").alias("id"), F.col("part").alias("at")), F.struct(F.col("kept").alias("id"), F.col("kept_part").alias("at")))
-    text = _hashed_parts(docs, pairs.select(F.inline(ends)).distinct(), scratch)
+    shared = _shared_paragraphs(docs, scratch)
+    wanted = shared.groupBy(F.col("doc_id").alias("id"), F.col("part").alias("at")).agg(F.collect_set(F.when(F.col("n") > FEW, F.col("word"))).alias("marks"))
+    text = _hashed_parts(docs, wanted, scratch)
+    pairs = scratch.keep(_pairs(shared).unionByName(_longer_pairs(text, scratch)).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

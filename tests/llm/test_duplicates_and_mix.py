@@ -75,6 +75,20 @@ def test_shared_passages_with_small_edits_are_cut_whole(spark):
     assert all(r.kept_doc_id == 0 and abs(r.first_word - 40) <= 1 and abs(r.n_words - 60) <= 2 for r in found.values())
 
 
+@pytest.mark.parametrize("others", [1, 40])
+def test_passages_are_found_that_the_first_document_holds_in_part(spark, others):
+    def own(doc, words):
+        around = [f"doc{doc}word{i}" for i in range(80)]
+        return doc, " ".join(around[:40] + words + around[40:])
+
+    passage = [f"part{i}" for i in range(55)]
+    edited = [*passage[:40], "edit", *passage[41:]]
+    # The first documents hold 50 words in the middle, too few for a passage; only later ones share all of it.
+    rows = [own(k, passage[3:53]) for k in range(others)] + [own(100, passage), own(101, passage), own(102, edited)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100").collect()
+    assert {r.doc_id: (r.first_word, r.n_words, r.kept_doc_id) for r in found} == {101: (40, 55, 100), 102: (40, 55, 100)}
+
+
 def test_passages_equal_brute_force_and_edited_ones_are_found(spark):
     rng = random.Random(8)
 
