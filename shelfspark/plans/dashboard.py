@@ -371,15 +371,18 @@ GROUP BY p.group_name
 def reviewer_counts_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's review rows, distinct products and mean rating per product group.
 
-    Reviews are first reduced per (customer, group, product), so the distinct
-    product count is a plain count and no review row is duplicated for it.
+    Reviews are reduced per customer and product before they meet their products,
+    so the distinct product count is a plain count, and the best-selling product's
+    reviewers are summed up in many tasks.
     """
-    per_product = reviews_with_group(spark, data_dir).groupBy("customer_id", "group_name", "product_asin").agg(
+    per_product = read_table(spark, data_dir, "reviews").where("product_asin is not null").groupBy("customer_id", "product_asin").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.count("rating").alias("nr"))
-    return per_product.groupBy("customer_id", "group_name").agg(
-        F.sum("n").alias("review_count"),
+    # A code that several rows of a group hold is one product, and its reviews count for each row.
+    held = read_table(spark, data_dir, "products").groupBy(F.col("asin").alias("product_asin"), "group_name").agg(F.count(F.lit(1)).alias("rows"))
+    return per_product.join(held, "product_asin").groupBy("customer_id", "group_name").agg(
+        F.sum(F.col("n") * F.col("rows")).alias("review_count"),
         F.count(F.lit(1)).alias("n_products"),
-        (F.sum("s") / F.sum("nr")).alias("avg_rating"))
+        (F.sum(F.col("s") * F.col("rows")) / F.sum(F.col("nr") * F.col("rows"))).alias("avg_rating"))
 
 
 REVIEWER_COUNTS_PER_GROUP_SQL = """

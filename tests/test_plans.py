@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shelfspark.plans import dashboard, dump_jobs, profile, similar
@@ -30,6 +32,11 @@ def test_product_filters_reach_the_scan(spark, data_root):
     assert "ReadSchema: struct<product_asin:string,review_date:date,rating:int>" in plan
 
 
+def test_reviewers_of_one_product_are_summed_up_in_many_tasks(spark, data_root):
+    plan = _plan(dashboard.reviewer_counts_per_group(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"hashpartitioning\(customer_id#\d+, product_asin#\d+,", plan)
+
+
 @pytest.mark.parametrize("fn", [
     dashboard.better_selling_similar_all, dashboard.category_rating_by_id, dashboard.group_review_summary,
     dashboard.customer_activity_span, profile.category_tree_edges, profile.late_reviews,
