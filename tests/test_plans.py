@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from shelfspark.operators import integrity
 from shelfspark.plans import dashboard, dump_jobs, profile, similar
+from shelfspark.sources.catalog import read_catalog
 
 
 def _plan(df) -> str:
@@ -46,3 +48,9 @@ def test_reviewers_of_one_product_are_summed_up_in_many_tasks(spark, data_root):
 def test_no_cartesian_or_nested_loop_joins(spark, data_root, fn):
     plan = _plan(fn(spark, f"{data_root}/sf0.001"))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_references_are_checked_without_joins(spark, data_root):
+    """A sorted join for each reference would hold many buffers in one task."""
+    plan = _plan(integrity.check_references(read_catalog(spark, f"{data_root}/sf0.001")))
+    assert "Join" not in plan
