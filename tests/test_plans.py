@@ -8,7 +8,8 @@ import pytest
 
 from shelfspark.operators import integrity
 from shelfspark.plans import dashboard, dump_jobs, profile, similar
-from shelfspark.sources.catalog import read_catalog
+from shelfspark.schema import SCHEMAS
+from shelfspark.sources.catalog import read_catalog, read_table
 
 
 def _plan(df) -> str:
@@ -54,3 +55,14 @@ def test_references_are_checked_without_joins(spark, data_root):
     """A sorted join for each reference would hold many buffers in one task."""
     plan = _plan(integrity.check_references(read_catalog(spark, f"{data_root}/sf0.001")))
     assert "Join" not in plan
+
+
+def test_readers_of_product_ids_move_no_titles(spark, scratch):
+    """Made-up products in two parts of a table; the later part counts."""
+    for part, title in (("one/a", "old"), ("two/b", "new")):
+        spark.createDataFrame([("A000000001", 1, title, 5, None)], SCHEMAS["products"]).write.parquet(f"{scratch}/versions/{part}/products.parquet")
+    with open(f"{scratch}/versions/two/b/_parts", "w") as f:
+        f.write("products\tone/a/products.parquet\nproducts\ttwo/b/products.parquet")
+    products = read_table(spark, f"{scratch}/versions/two/b", "products")
+    assert [tuple(r) for r in products.collect()] == [("A000000001", 1, "new", 5, None)]
+    assert "title" not in _plan(products.select("asin", "id"))
