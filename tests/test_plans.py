@@ -57,6 +57,14 @@ def test_references_are_checked_without_joins(spark, data_root):
     assert "Join" not in plan
 
 
+def test_stored_rows_of_other_products_are_dropped_where_they_are_read(spark, data_root):
+    """Links, reviews, paths, nodes and products, however many products a batch has."""
+    stored = read_catalog(spark, f"{data_root}/sf0.001")
+    batch = stored | {"products": spark.range(250_000).selectExpr("cast(id as string) asin", "cast(id as int) id", "'made up' title", "1 salesrank", "'Book' group_name")}
+    plan = _plan(integrity.batch_violations(stored, batch))
+    assert len(re.findall(r"BroadcastHashJoin \[xxhash64\(.*LeftSemi", plan)) >= 5
+
+
 def test_readers_of_product_ids_move_no_titles(spark, scratch):
     """Made-up products in two parts of a table; the later part counts."""
     for part, title in (("one/a", "old"), ("two/b", "new")):
