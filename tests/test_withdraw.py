@@ -8,7 +8,7 @@ from collections import Counter
 from shelfspark.plans import load
 from shelfspark.plans.withdraw import OF_PRODUCT, withdraw_crawl
 from shelfspark.schema import CATALOG_TABLES
-from shelfspark.sources.catalog import CatalogStore, read_catalog
+from shelfspark.sources.catalog import CatalogStore, read_catalog, table_parts
 from tests.helpers import empty_catalog_rows, write_tables
 from tests.test_load import CLEAN, SECOND
 
@@ -27,6 +27,9 @@ def test_withdrawn_crawl_leaves_no_trace(spark, scratch):
     new, never = (read_catalog(spark, s.current_folder()) for s in stores)
     content = [{t: Counter(map(tuple, c[t].collect())) for t in CATALOG_TABLES} for c in (old, new, never)]
     assert content[1] == content[2] != content[0]
+    # What was there before the crawl isn't written again.
+    first = stores[0].parts_before(stores[0].history()[0])
+    assert all(table_parts(spark, stores[0].current_folder())[t][:1] == first[t] for t in CATALOG_TABLES)
 
     expected = {}
     held = [{r[0]: r[3] for r in c["products"]} for c in content[:2]]
