@@ -3,7 +3,7 @@
 Every word is counted once, together with the words that follow it up to the longest phrase
 length: columns that lead it by one, two and so on, left empty where a piece of text ends.
 Only these longest windows are counted. Their counts add up to those of their heads (all
-but the last word), and a ROLLUP adds these up to ever shorter prefixes. That gives every
+but the last word), and these add up to those of ever shorter prefixes. That gives every
 shorter phrase and word its exact frequency without cutting the texts into phrases of each length.
 
 A phrase can't be more frequent than its words. A bitmap of fixed size marks the words that
@@ -150,15 +150,17 @@ def frequencies(docs: DataFrame, scratch: Scratch, longest: int = LONGEST, least
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     bitmap, coded = frequent_words(texts, least, scratch)
     # All windows with one head meet in one task, already summed up where they were found, so that heads need no shuffle of their own.
-    counted = windows(texts, bitmap, coded, longest).repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
+    dealt = windows(texts, bitmap, coded, longest).repartition("lang", "head")
+    counted = dealt.groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
     # One condition that needs ``n``: it can't move below the counts, so that Spark shuffles once for all uses.
     whole = counted.where(F.when(F.col("n") >= least, F.col("last").isNotNull())).select("lang", F.concat_ws(" ", "head", "last").alias("phrase"), F.lit(longest).alias("size"), "n")
-    heads = counted.groupBy("lang", "head").agg(F.sum("n").alias("n"))
-    levels = [f"first{k}" for k in range(1, longest - 1)]
-    prefixes = heads.select("lang", *[F.substring_index("head", " ", k + 1).alias(c) for k, c in enumerate(levels)], "n")
-    summed = prefixes.rollup("lang", *levels).agg(F.sum("n").alias("n"), (longest - 2 - F.bit_count(F.grouping_id())).alias("size"))
-    summed = summed.select("lang", F.coalesce(*reversed(levels), F.lit(None).cast("string")).alias("phrase"), "size", "n")
-    summed = heads.select("lang", F.col("head").alias("phrase"), F.lit(longest - 1).alias("size"), "n").unionByName(summed)
+    # Heads are summed up once, and give the sums of their prefixes. They ask for ``last``, too, for the same shuffle to serve them.
+    heads = dealt.groupBy("lang", "head").agg(F.sum("n").alias("n"), F.count("last").alias("followed")).where("n > 0 or followed > 0")
+    prefixes = [F.struct(F.lit(k).alias("size"), F.substring_index("head", " ", k).alias("phrase")) for k in range(1, longest - 1)]
+    none = F.struct(F.lit(0).alias("size"), F.lit(None).cast("string").alias("phrase"))
+    itself = F.struct(F.lit(longest - 1).alias("size"), F.col("head").alias("phrase"))
+    levels = F.when(F.col("n") >= least, F.array(none, *prefixes, itself)).otherwise(F.array(none, *prefixes))
+    summed = heads.select("lang", "n", F.inline(levels)).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).select("lang", "phrase", "size", "n")
     words = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "), F.lit(""))) + 1
     return _spell_out(whole.unionByName(summed.where(F.when(F.col("n") >= least, F.col("size") == words).otherwise(False) | (F.col("size") == 0))), coded)
 

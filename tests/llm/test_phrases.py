@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter
 
+from shelfspark.llm import phrases
 from shelfspark.llm.phrases import collocations
+from shelfspark.llm.scratch import Scratch
 
 
 def brute_force(rows, longest, least, covered, best):
@@ -46,3 +48,10 @@ def test_phrases_equal_plain_counting(spark):
     for limits in ((3, 10, 50, 2000), (3, 4, 90, 7), (4, 5, 60, 2000), (2, 3, 50, 2000)):
         assert sorted(tuple(r) for r in collocations(docs, *limits).collect()) == brute_force(rows, *limits)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_windows_are_summed_up_once_by_their_last_word(spark):
+    """Sums of heads and shorter prefixes must not repeat the largest sum. The text is made up for the test."""
+    docs = spark.createDataFrame([("en", "one two three four " * 12)], "lang string, text string")
+    plan = phrases.frequencies(docs, Scratch(spark, "phrases"))._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= len(re.findall(r"HashAggregate\(keys=\[lang#\d+, head#\d+, last#\d+\]", plan)) <= 2
